@@ -8,14 +8,22 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refaudit import session
-from refaudit.config import AuditConfig
-from refaudit.operators import cleaning
+from refaudit.config import SOURCE_LEAD, STATUS_SUCCESS, AuditConfig
+from refaudit.functions.text import title_case
+from refaudit.functions.zones import is_valid_zone, utc_offset_minutes
+from refaudit.operators import cleaning, lookups, sketches, versions
+from refaudit.operators.graph import connected_components
+from refaudit.operators.quantiles import nearest_rank_percentiles
+from refaudit.operators.rules import RULE_COLUMNS
+from refaudit.plans import activity, analytics
 from refaudit.plans import report as report_plan
-from refaudit.schemas import TABLES
+from refaudit.schemas import RAW_SCHEMAS, TABLES
 from refaudit.sources.tables import ingest_report, read_table, read_tables
 from refaudit.tables import output_path, write_table
 
@@ -119,3 +127,350 @@ def referral_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_report_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with one row per distinct referrer state and logged source."""
     return report_plan.fan_out_report(_cleaned(spark, data_dir), CONFIG)
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plan.enriched_referrals(_cleaned(spark, data_dir), CONFIG)
+
+
+# --- per-row lookups ---------------------------------------------------------
+
+def referral_status_reward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: status label and reward days, keys aligned as integers."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_statuses", "referral_rewards")
+    df = lookups.with_status_reward(c["user_referrals"], c["user_referral_statuses"], c["referral_rewards"])
+    return df.select(
+        "referral_id", "updated_at", "user_referral_status_id", "referral_status", "referral_reward_id",
+        "reward_value", "is_rewarded",
+    )
+
+
+def rewarded_without_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral rows that carry a reward although their status is not success."""
+    df = referral_status_reward(spark, data_dir)
+    return df.where(F.col("is_rewarded") & ~F.col("referral_status").eqNullSafe(STATUS_SUCCESS)).select(
+        "referral_id", "user_referral_status_id", "referral_status", "referral_reward_id", "reward_value"
+    )
+
+
+def referral_transaction_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: the fields of the payment it names, if that payment exists."""
+    c = _cleaned(spark, data_dir, "user_referrals", "paid_transactions")
+    df = lookups.with_transaction(c["user_referrals"], c["paid_transactions"])
+    return df.select(
+        "referral_id", "transaction_id", "transaction_matched", "transaction_status", "transaction_at",
+        "timezone_transaction", "transaction_type",
+    )
+
+
+def member_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every member: the cleaned snapshot with the highest id."""
+    return lookups.member_latest(_cleaned(spark, data_dir, "user_logs")["user_logs"])
+
+
+def referral_referrer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: the referrer's expiry, deletion flag and zone, strict defaults."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_logs")
+    df = lookups.with_referrer(c["user_referrals"], c["user_logs"], CONFIG)
+    return df.select(
+        "referral_id", "referrer_id", "referrer_found", "referrer_membership_expired", "referrer_is_deleted",
+        "referrer_timezone",
+    )
+
+
+def referral_log_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: the smallest logged source id and the number of distinct ones."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs")
+    df = lookups.with_log_rollup(c["user_referrals"], c["user_referral_logs"])
+    return df.select("referral_id", "source_transaction_id", F.col("distinct_sources").cast("long"))
+
+
+def referral_grant_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: its log rows, granted rows and whether the reward was granted."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs")
+    df = lookups.with_log_rollup(c["user_referrals"], c["user_referral_logs"])
+    return df.select(
+        "referral_id", F.col("log_rows").cast("long"), F.col("granted_rows").cast("long"), "referee_reward_granted"
+    )
+
+
+def first_lead_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every lead, its lowest-id row and its number of rows."""
+    return lookups.first_lead_rows(_cleaned(spark, data_dir, "lead_log")["lead_log"])
+
+
+def referral_source_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: Online, Offline, or the category of the lead its log names."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs", "lead_log")
+    df = lookups.with_log_rollup(c["user_referrals"], c["user_referral_logs"])
+    df = lookups.with_first_lead(df, c["lead_log"])
+    return df.select(
+        "referral_id", "referral_source", "source_transaction_id",
+        lookups.source_category().alias("referral_source_category"),
+    )
+
+
+def referral_source_category_by_referee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source category with a lead referral's lead found by its referee id."""
+    c = _cleaned(spark, data_dir, "user_referrals", "lead_log")
+    df = lookups.with_first_lead(c["user_referrals"], c["lead_log"], lead_key="referee_id")
+    return df.select(
+        "referral_id", "referee_id", "referral_source", lookups.source_category().alias("referral_source_category")
+    )
+
+
+def referral_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned referral row: governing zone, its origin, local times and local months."""
+    return _enriched(spark, data_dir).select(
+        "referral_id", "effective_timezone", "zone_origin", "local_referral_at", "local_transaction_at",
+        "referral_month", "transaction_month",
+    )
+
+
+def referee_name_title_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referee name and phone text in Unicode title case, per cleaned referral row."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    return refs.select(
+        "referral_id", title_case("referee_name").alias("referee_name"),
+        title_case("referee_phone").alias("referee_phone"),
+    )
+
+
+def referral_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report row: every business rule as a flag, and the verdict."""
+    return _enriched(spark, data_dir).select("referral_id", *RULE_COLUMNS, "is_business_logic_valid")
+
+
+# --- analyses of the report ---------------------------------------------------
+
+def monthly_referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month and source category: referrals, successes, rewards, valid verdicts, reward days."""
+    return analytics.monthly_funnel(_enriched(spark, data_dir))
+
+
+def referrer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 referrers with the most valid referrals."""
+    return analytics.referrer_leaderboard(_enriched(spark, data_dir))
+
+
+def reward_liability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward days promised per month, split by verdict."""
+    return analytics.reward_liability(_enriched(spark, data_dir))
+
+
+def club_referral_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club of the matched payment: paid new memberships and valid referrals."""
+    return analytics.club_performance(_enriched(spark, data_dir))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of counts for a validation run."""
+    raw = _raw(spark, data_dir)
+    report = report_plan.referral_report(cleaning.clean_tables(raw), CONFIG)
+    return analytics.validation_summary(raw["user_referrals"], report)
+
+
+def invalid_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows flagged by each violation rule, and invalid rows no rule explains."""
+    return analytics.invalid_reasons(_enriched(spark, data_dir))
+
+
+def expiring_active_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Productive referrers whose membership runs out within 30 days after the audit date."""
+    cleaned = _cleaned(spark, data_dir)
+    members = lookups.member_latest(cleaned["user_logs"])
+    report = report_plan.referral_report(cleaned, CONFIG)
+    return analytics.expiring_referrers(members, report, CONFIG)
+
+
+def local_vs_utc_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrals whose same-month test changes between local time and UTC."""
+    return analytics.local_vs_utc_months(_enriched(spark, data_dir))
+
+
+def referral_zone_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zone governs referral times, where it came from, and unusable zones."""
+    return analytics.zone_mix(_enriched(spark, data_dir))
+
+
+def audit_sample_by_verdict(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 20251209) -> DataFrame:
+    """A reproducible sample of up to k report rows per verdict and source category."""
+    enriched = _enriched(spark, data_dir)
+    identity = [c for c in enriched.columns if c in RAW_SCHEMAS["user_referrals"].fieldNames()]
+    return analytics.stratified_sample(
+        enriched, ["is_business_logic_valid", "referral_source_category"], k, seed,
+        ["referral_id", "is_business_logic_valid", "referral_source_category", "referral_status", "reward_value"],
+        identity,
+    )
+
+
+# --- referrals over time -------------------------------------------------------
+
+def referrer_rank_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per UTC month, the referrers with the most referral rows, ranked with ties, top ten."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    per = refs.where(F.col("referrer_id").isNotNull()).groupBy(
+        analytics.utc_month("referral_at").alias("month"), "referrer_id"
+    ).agg(F.count(F.lit(1)).alias("referrals"))
+    rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("referrals")))
+    return per.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+
+
+def _latency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _cleaned(spark, data_dir, "user_referrals", "paid_transactions")
+    df = lookups.with_transaction(c["user_referrals"], c["paid_transactions"])
+    hours = (F.unix_micros("transaction_at") - F.unix_micros("referral_at")) / F.lit(3.6e9)
+    return df.where(F.col("transaction_matched")).select("referral_source", hours.alias("hours"))
+
+
+def referral_to_payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distribution of hours from referral to payment per referral source."""
+    pairs = _latency_pairs(spark, data_dir)
+    basic = pairs.groupBy("referral_source").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("hours") < 0).alias("negative"),
+        F.count_if(F.col("hours") == 0).alias("zero"),
+        F.avg("hours").alias("mean_hours"),
+    )
+    pct = nearest_rank_percentiles(pairs, "referral_source", "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
+    return basic.join(pct.drop("n"), "referral_source").select(
+        "referral_source", "pairs", "negative", "zero", "mean_hours", "p50_hours", "p90_hours"
+    )
+
+
+def approx_payment_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate latency quantiles per referral source, rank error below 0.0001."""
+    pairs = _latency_pairs(spark, data_dir)
+    q = sketches.approx_quantiles_by(
+        pairs, "referral_source", "hours", {"q50_hours": 0.5, "q90_hours": 0.9, "q99_hours": 0.99}
+    )
+    return q.select("referral_source", F.col("n").alias("pairs"), "q50_hours", "q90_hours", "q99_hours")
+
+
+def approx_distinct_referees_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month: exact rows and an HLL++ estimate of distinct referees."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    monthly = refs.withColumn("month", analytics.utc_month("referral_at"))
+    return sketches.approx_distinct_by(monthly, "month", "referee_id").withColumnRenamed(
+        "approx_distinct", "approx_referees"
+    )
+
+
+def approx_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every referrer with at least 1% of referral rows, from one pass of Misra-Gries summaries."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    return sketches.heavy_hitters(refs.select("referrer_id"), "referrer_id", support=0.01, error=0.001)
+
+
+def shared_transaction_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments claimed by more than one referral."""
+    c = _cleaned(spark, data_dir, "user_referrals", "paid_transactions")
+    return activity.shared_transactions(c["user_referrals"], c["paid_transactions"])
+
+
+def referral_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per referral: the latest version wins; written as the current-state table."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    state = versions.latest_versions(refs)
+    return write_table(state, output_path(spark, "referral_latest_state", "current"))
+
+
+def referral_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated version with the status it replaced."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    return versions.status_history(refs)
+
+
+def transaction_sharing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of current referrals linked through shared payments or referees."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    current = versions.latest_versions(refs)
+    comps = connected_components(current, "referral_id", ("transaction_id", "referee_id"))
+    members = current.select("referral_id", "referrer_id").join(comps, "referral_id")
+    sizes = members.groupBy("component").agg(
+        F.count(F.lit(1)).alias("cluster_size"), F.count_distinct("referrer_id").alias("distinct_referrers")
+    )
+    return members.join(sizes, "component").select(
+        "referral_id", F.col("component").alias("cluster_id"), "cluster_size", "distinct_referrers"
+    )
+
+
+# --- log, leads, members ----------------------------------------------------------
+
+def grant_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned log rows per grant flag value."""
+    return activity.grant_value_counts(_cleaned(spark, data_dir, "user_referral_logs")["user_referral_logs"])
+
+
+def daily_log_volume_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily log events with a seven-day rolling total, every calendar day present."""
+    return activity.daily_log_volume(_cleaned(spark, data_dir, "user_referral_logs")["user_referral_logs"])
+
+
+def orphan_referral_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log activity for referral ids with no cleaned referral row."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs")
+    return activity.orphan_logs(c["user_referral_logs"], c["user_referrals"])
+
+
+def referral_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log compacted to one row per referral id; written as a table."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs")
+    summary = activity.log_summary(c["user_referral_logs"], c["user_referrals"])
+    return write_table(summary, output_path(spark, "referral_log_summary", "summary"))
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reference between cleaned tables: null, matched and unmatched rows."""
+    c = _cleaned(spark, data_dir)
+    refs = c["user_referrals"]
+    lead_refs = refs.where(F.col("referral_source") == SOURCE_LEAD)
+    checks = [
+        ("user_referrals.user_referral_status_id", refs, "user_referral_status_id", c["user_referral_statuses"], "id"),
+        ("user_referrals.referral_reward_id", refs, "referral_reward_id", c["referral_rewards"], "id"),
+        ("user_referrals.transaction_id", refs, "transaction_id", c["paid_transactions"], "transaction_id"),
+        ("user_referrals.referrer_id", refs, "referrer_id", c["user_logs"], "user_id"),
+        ("user_referral_logs.user_referral_id", c["user_referral_logs"], "user_referral_id", refs, "referral_id"),
+        ("user_referrals.referee_id", lead_refs, "referee_id", c["lead_log"], "lead_id"),
+    ]
+    return reduce(DataFrame.unionByName, [activity.reference_check(*check) for check in checks])
+
+
+def lead_conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads converting to a deal per category, and leads the log points to."""
+    c = _cleaned(spark, data_dir, "lead_log", "user_referral_logs")
+    return activity.lead_conversion(c["lead_log"], c["user_referral_logs"])
+
+
+def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each status step between adjacent rows of a lead."""
+    return activity.lead_transitions(_cleaned(spark, data_dir, "lead_log")["lead_log"])
+
+
+def lead_time_to_deal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every lead that reached a deal, how long it took from its first row."""
+    return activity.lead_time_to_deal(_cleaned(spark, data_dir, "lead_log")["lead_log"])
+
+
+def member_homeclub_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: how often the home club changed across snapshots."""
+    return activity.homeclub_changes(_cleaned(spark, data_dir, "user_logs")["user_logs"])
+
+
+def timezone_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct zone text of the three zone columns, its frequency and validity."""
+    raw = _raw(spark, data_dir, "paid_transactions", "user_logs", "lead_log")
+    cols = [
+        ("paid_transactions", "timezone_transaction"), ("user_logs", "timezone_homeclub"),
+        ("lead_log", "timezone_location"),
+    ]
+    zones = reduce(DataFrame.unionByName, [
+        raw[t].select(F.lit(c).alias("column_name"), F.col(c).alias("zone")) for t, c in cols
+    ])
+    counted = zones.where(F.col("zone").isNotNull()).groupBy("column_name", "zone").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return counted.select(
+        "column_name", "zone", "rows", is_valid_zone("zone").alias("is_valid"),
+        utc_offset_minutes("zone").alias("utc_offset_minutes"),
+    )

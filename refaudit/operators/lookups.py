@@ -53,7 +53,7 @@ def with_status_reward(refs: DataFrame, statuses: DataFrame, rewards: DataFrame)
 # --- payments --------------------------------------------------------------
 
 def with_transaction(refs: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the named payment's status, instant, zone and type, and `transaction_matched`.
+    """Add the named payment's status, instant, zone, type and club, and `transaction_matched`.
 
     A cleaned payment table has one row per transaction_id, so the join keeps
     one row per referral row.
@@ -61,7 +61,7 @@ def with_transaction(refs: DataFrame, transactions: DataFrame) -> DataFrame:
     tx = transactions.select(
         F.col("transaction_id").alias("__tx_id"),
         "transaction_status", "transaction_at", "timezone_transaction", "transaction_type",
-        F.lit(True).alias("transaction_matched"),
+        "transaction_location", F.lit(True).alias("transaction_matched"),
     )
     out = refs.join(tx, F.col("transaction_id") == F.col("__tx_id"), "left").drop("__tx_id")
     return out.withColumn("transaction_matched", F.coalesce("transaction_matched", F.lit(False)))
