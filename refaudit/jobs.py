@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from refaudit import session
 from refaudit.config import SOURCE_LEAD, STATUS_SUCCESS, AuditConfig
 from refaudit.functions.text import title_case
 from refaudit.functions.zones import is_valid_zone, utc_offset_minutes
-from refaudit.operators import cleaning, lookups, sketches, versions
+from refaudit.operators import cleaning, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
@@ -28,6 +29,7 @@ from refaudit.sources.tables import ingest_report, read_table, read_tables
 from refaudit.tables import output_path, write_table
 
 CONFIG = AuditConfig()
+log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -474,3 +476,45 @@ def timezone_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "zone", "rows", is_valid_zone("zone").alias("is_valid"),
         utc_offset_minutes("zone").alias("utc_offset_minutes"),
     )
+
+
+# --- profiles ---------------------------------------------------------------------
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the seven tables as stored."""
+    return profiling.profile_tables(_raw(spark, data_dir), typed=False)
+
+
+def _profile_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Profile each cleaned table in its own job and write it; a failing table is skipped.
+
+    Each table's profile is written to its own folder, so a failure in one
+    table leaves the others' profiles complete.
+    """
+    written = []
+    for name, df in cleaned.items():
+        path = f"{folder}/{name}"
+        try:
+            profiling.profile_table(df, name, typed=True).write.mode("overwrite").parquet(path)
+            written.append(path)
+        except Exception as err:  # isolate the failing table and go on with the rest
+            log.warning("profile of %s failed: %s", name, str(err).splitlines()[0] if str(err) else err)
+    if not written:
+        return spark.createDataFrame([], profiling.PROFILE_SCHEMA)
+    return spark.read.schema(profiling.PROFILE_SCHEMA).parquet(*written)
+
+
+def profile_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the seven cleaned tables, written per table to the workspace."""
+    return _profile_cleaned(spark, _cleaned(spark, data_dir), output_path(spark, "profile_cleaned_tables"))
+
+
+def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable profile of the cleaned tables: shares as percent text and `top → count`."""
+    return profiling.profile_summary(profiling.profile_tables(_cleaned(spark, data_dir), typed=True))
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30 rows of each cleaned table as text, with the count of rows left out."""
+    cleaned = _cleaned(spark, data_dir)
+    return reduce(DataFrame.unionByName, [profiling.table_preview(df, n) for n, df in cleaned.items()])

@@ -126,10 +126,10 @@ def invalid_reasons(flags: DataFrame) -> DataFrame:
 def expiring_referrers(
     members: DataFrame, report: DataFrame, config: AuditConfig = AuditConfig(), days: int = 30
 ) -> DataFrame:
-    """Members not deleted whose latest expiry falls within `days` after the as-of date and who
-    brought at least one valid referral."""
+    """Members not deleted whose latest expiry falls from the as-of date through the end of the
+    `days`-th day after it, and who brought at least one valid referral."""
     start = config.as_of
-    end = start + dt.timedelta(days=days) - dt.timedelta(microseconds=1)
+    end = start + dt.timedelta(days=days + 1) - dt.timedelta(microseconds=1)
     soon = members.where(
         ~F.col("is_deleted")
         & F.col("membership_expired_date").between(
