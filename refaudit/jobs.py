@@ -22,10 +22,11 @@ from refaudit.operators import cleaning, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
-from refaudit.plans import activity, analytics
+from refaudit.plans import activity, analytics, audit_run
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
-from refaudit.sources.tables import ingest_report, read_table, read_tables
+from refaudit.sources import csv
+from refaudit.sources.tables import ingest_report, read_tables
 from refaudit.tables import output_path, write_table
 
 CONFIG = AuditConfig()
@@ -518,3 +519,19 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 30 rows of each cleaned table as text, with the count of rows left out."""
     cleaned = _cleaned(spark, data_dir)
     return reduce(DataFrame.unionByName, [profiling.table_preview(df, n) for n, df in cleaned.items()])
+
+
+# --- export and the whole run ------------------------------------------------------
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report as CSV (replacing any earlier export) and return it read back as text."""
+    report = report_plan.referral_report(_cleaned(spark, data_dir), CONFIG)
+    path = output_path(spark, "report_csv_export", "report")
+    csv.write_csv(report, path)
+    return csv.read_csv_text(spark, path, list(report_plan.REPORT_COLUMNS))
+
+
+def referral_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole audit: clean, profile and validate the seven tables, writing every output."""
+    session.prepare(spark)
+    return audit_run.run_audit(spark, data_dir, output_path(spark, "referral_audit_run"), CONFIG)

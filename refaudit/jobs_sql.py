@@ -577,3 +577,95 @@ SELECT table_name, column_name, data_type, {_PCT_TEXT.format(x='null_pct')} AS n
   {_PCT_TEXT.format(x='distinct_pct')} AS distinct_share,
   CASE WHEN top_value IS NOT NULL THEN top_value || ' → ' || CAST(top_value_freq AS VARCHAR) ELSE '—' END AS top
 FROM p"""
+
+
+def _parsed_select(table: str) -> str:
+    """The columns of a raw table after coercion by column name (as the cleaning CTEs do)."""
+    out = []
+    for c, _ in _RAW_TYPES[table]:
+        if c in ("referral_at", "updated_at", "created_at", "transaction_at", "membership_expired_date"):
+            out.append(f"{_instant(c)} AS {c}")
+        elif c == "reward_value":
+            out.append(f"{_digits(c)} AS {c}")
+        elif c == "is_deleted":
+            out.append(f"{_flag(c, False)} AS {c}")
+        elif c == "is_reward_granted":
+            out.append(f"{_flag(c, True)} AS {c}")
+        else:
+            out.append(c)
+    return ", ".join(out)
+
+
+_KEEP = {
+    "user_referrals": "referral_id IS NOT NULL AND referral_at IS NOT NULL AND referral_source IS NOT NULL "
+                      "AND user_referral_status_id IS NOT NULL",
+    "user_referral_logs": "id IS NOT NULL OR user_referral_id IS NOT NULL",
+    "lead_log": "id IS NOT NULL OR lead_id IS NOT NULL",
+}
+
+
+def _audit_row(table: str) -> str:
+    cols = [c for c, _ in _RAW_TYPES[table]]
+    keep = _KEEP.get(table, " AND ".join(f"{c} IS NOT NULL" for c in cols))
+    nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in cols)
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_in,
+  (SELECT count(*) FROM {table}) - count(*) AS repeats_removed,
+  count(*) - count(*) FILTER (WHERE {keep}) AS null_policy_dropped,
+  count(*) FILTER (WHERE {keep}) AS rows_out, CAST({len(cols)} AS BIGINT) AS column_count,
+  CAST(coalesce(sum({nulls}) FILTER (WHERE {keep}), 0) AS BIGINT) AS null_cells
+FROM (SELECT DISTINCT {_parsed_select(table)} FROM {table})"""
+
+
+CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(_audit_row(t) for t in _RAW_TYPES)
+
+DUPLICATE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,
+  CAST(coalesce(sum(n), 0) AS BIGINT) - count(*) AS repeat_rows, CAST(coalesce(max(n), 1) AS BIGINT) AS max_copies
+FROM (SELECT count(*) AS n FROM {t} GROUP BY ALL)""".replace("GROUP BY ALL", "GROUP BY " + ", ".join(c for c, _ in cols))
+    for t, cols in _RAW_TYPES.items()
+)
+
+_INSTANT_AUDIT_COLUMNS = [
+    ("user_referrals", "referral_at"), ("user_referrals", "updated_at"), ("user_referral_statuses", "created_at"),
+    ("referral_rewards", "created_at"), ("paid_transactions", "transaction_at"),
+    ("user_logs", "membership_expired_date"), ("user_referral_logs", "created_at"), ("lead_log", "created_at"),
+]
+
+INSTANT_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_rows,
+  count(*) FILTER (WHERE {_instant(c)} IS NOT NULL) AS parsed_rows,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {_instant(c)} IS NULL) AS failed_rows,
+  count(*) FILTER (WHERE {_instant(c)} IS NOT NULL AND regexp_matches({c}, '{_OFFSET_RE}')) AS offset_rows,
+  min({c}) FILTER (WHERE {c} IS NOT NULL AND {_instant(c)} IS NULL) AS example_failure
+FROM {t}"""
+    for t, c in _INSTANT_AUDIT_COLUMNS
+)
+
+COLUMN_NAME_NORMALIZATION_SQL = """WITH c AS (
+  SELECT table_name, CAST(column_index AS BIGINT) AS ordinal, column_name AS raw_name,
+         replace(lower(trim(column_name)), ' ', '_') AS clean_name
+  FROM duckdb_columns()
+  WHERE table_name IN ('user_referrals', 'user_referral_statuses', 'referral_rewards', 'paid_transactions',
+                       'user_logs', 'user_referral_logs', 'lead_log'))
+SELECT table_name, ordinal, raw_name, clean_name,
+  count(*) OVER (PARTITION BY table_name, clean_name) > 1 AS collides FROM c"""
+
+REFERRAL_QUARANTINE_SQL = f"""WITH t AS (
+  SELECT *, {_instant('referral_at')} AS ra, {_instant('updated_at')} AS ua FROM user_referrals),
+r AS (
+  SELECT referral_at, referral_id, referral_source, user_referral_status_id, updated_at,
+    list_filter([
+      CASE WHEN referral_id IS NULL THEN 'missing_referral_id' END,
+      CASE WHEN ra IS NULL THEN 'bad_referral_at' END,
+      CASE WHEN ua IS NULL THEN 'bad_updated_at' END,
+      CASE WHEN referral_source IS NULL THEN 'missing_source' END,
+      CASE WHEN referral_source IS NOT NULL AND referral_source NOT IN ('Draft Transaction', 'Lead', 'User Sign Up')
+           THEN 'unknown_source' END,
+      CASE WHEN user_referral_status_id IS NULL THEN 'missing_status' END,
+      CASE WHEN user_referral_status_id IS NOT NULL AND user_referral_status_id NOT IN (1, 2, 3)
+           THEN 'unknown_status' END,
+      CASE WHEN ua < ra THEN 'updated_before_referral' END], lambda x: x IS NOT NULL) AS reasons
+  FROM t)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+REFERRAL_AUDIT_RUN_SQL = REFERRAL_REPORT_SQL
