@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import reduce
 
@@ -22,10 +23,12 @@ from refaudit.operators import cleaning, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
-from refaudit.plans import activity, analytics, audit_run
+from refaudit.plans import activity, analytics, audit_run, incremental
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
 from refaudit.sources import csv
+from refaudit.streaming import common as stream_common
+from refaudit.streaming import daily_counts, grant_alerts, log_state, upsert
 from refaudit.sources.tables import ingest_report, read_tables
 from refaudit.tables import output_path, write_table
 
@@ -535,3 +538,45 @@ def referral_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit: clean, profile and validate the seven tables, writing every output."""
     session.prepare(spark)
     return audit_run.run_audit(spark, data_dir, output_path(spark, "referral_audit_run"), CONFIG)
+
+
+# --- versions over time and streams ---------------------------------------------------
+
+def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A workspace folder for a restartable job, one per input folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, job, digest)
+
+
+def referral_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply referral versions day by day into a current-state table, restart-safe."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    return incremental.incremental_merge(refs, _run_folder(spark, "referral_incremental_merge", data_dir))
+
+
+def stream_referral_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-referral running totals over the log read as a stream, restart-safe."""
+    session.prepare(spark)
+    stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
+    return log_state.run(spark, stream, _run_folder(spark, "stream_referral_log_state", data_dir))
+
+
+def stream_daily_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log events per UTC day as a stream with a seven-day lateness allowance."""
+    session.prepare(spark)
+    stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
+    return daily_counts.run(spark, stream, _run_folder(spark, "stream_daily_log_counts", data_dir))
+
+
+def stream_referral_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral versions as a stream, merged into a current-state table, restart-safe."""
+    session.prepare(spark)
+    stream = stream_common.table_stream(spark, data_dir, "user_referrals")
+    return upsert.run(spark, stream, _run_folder(spark, "stream_referral_upsert", data_dir))
+
+
+def stream_grant_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for rewards granted, as log events stream in, to referrals with an invalid verdict."""
+    verdicts = grant_alerts.current_verdicts(_enriched(spark, data_dir))
+    stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
+    return grant_alerts.run(spark, stream, verdicts, _run_folder(spark, "stream_grant_alerts", data_dir))

@@ -48,17 +48,18 @@ def latest_versions(refs: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_versions(current: DataFrame, incoming: DataFrame, keys: tuple[str, ...] = ("referral_id",)) -> DataFrame:
     """Upsert `incoming` versions into `current` state rows (both with STATE_COLUMNS plus the order columns).
 
     A stored row is replaced only by a version that wins by the version
     order, so merging the same rows twice changes nothing and the order of
-    merges does not matter.
+    merges does not matter.  `keys` are the columns a row is merged by.
     """
     rows = current.unionByName(incoming)
-    payload = F.struct(version_key().alias("k"), *[F.col(c) for c in rows.columns if c != "referral_id"])
-    best = rows.groupBy("referral_id").agg(F.max(payload).alias("__best"))
-    return best.select("referral_id", *[F.col(f"__best.{c}").alias(c) for c in rows.columns if c != "referral_id"])
+    rest = [c for c in rows.columns if c not in keys]
+    payload = F.struct(version_key().alias("k"), *[F.col(c) for c in rest])
+    best = rows.groupBy(*keys).agg(F.max(payload).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest])
 
 
 def status_history(refs: DataFrame) -> DataFrame:
