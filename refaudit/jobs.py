@@ -23,7 +23,7 @@ from refaudit.operators import cleaning, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
-from refaudit.plans import activity, analytics, audit_run, incremental
+from refaudit.plans import activity, analytics, audit_run, forecast, incremental
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
 from refaudit.sources import csv
@@ -580,3 +580,20 @@ def stream_grant_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = grant_alerts.current_verdicts(_enriched(spark, data_dir))
     stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
     return grant_alerts.run(spark, stream, verdicts, _run_folder(spark, "stream_grant_alerts", data_dir))
+
+
+# --- learned scores -------------------------------------------------------------------
+
+def lead_conversion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open leads scored by their learned probability of reaching a deal."""
+    c = _cleaned(spark, data_dir, "lead_log", "user_referral_logs")
+    scored, auc = forecast.score_open_leads(c["lead_log"], c["user_referral_logs"])
+    log.info("lead conversion model: held-out AUC %s", auc)
+    return scored
+
+
+def referral_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Still-pending referrals with a learned probability of ending in success."""
+    scored, auc = forecast.forecast_pending(_enriched(spark, data_dir))
+    log.info("referral outcome model: held-out AUC %s", auc)
+    return scored
