@@ -669,3 +669,24 @@ r AS (
 SELECT * FROM r WHERE len(reasons) > 0"""
 
 REFERRAL_AUDIT_RUN_SQL = REFERRAL_REPORT_SQL
+
+_STATE_SELECT = """referral_id, referral_at, referee_id, referral_reward_id, referral_source, referrer_id,
+  transaction_id, updated_at, user_referral_status_id"""
+
+REFERRAL_INCREMENTAL_MERGE_SQL = f"WITH {CLEAN_REFERRALS_CTE}, {LATEST_STATE_CTE} SELECT {_STATE_SELECT} FROM latest"
+STREAM_REFERRAL_UPSERT_SQL = REFERRAL_INCREMENTAL_MERGE_SQL
+
+STREAM_REFERRAL_LOG_STATE_SQL = f"""WITH {CLEAN_LOGS_CTE}
+SELECT user_referral_id, count(*) AS log_rows, count(*) FILTER (WHERE is_reward_granted) AS granted_rows,
+  max(created_at) AS last_created_at, count(*) FILTER (WHERE is_reward_granted) > 0 AS ever_granted
+FROM c_logs WHERE user_referral_id IS NOT NULL GROUP BY user_referral_id"""
+
+STREAM_DAILY_LOG_COUNTS_SQL = f"""WITH {CLEAN_LOGS_CTE},
+s AS (
+  SELECT created_at, is_reward_granted,
+    max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM c_logs WHERE created_at IS NOT NULL),
+t AS (SELECT *, coalesce(created_at < prev_max - INTERVAL 7 DAY, false) AS late FROM s)
+SELECT CAST(created_at AS DATE) AS event_date, count(*) FILTER (WHERE NOT late) AS on_time_rows,
+  count(*) FILTER (WHERE NOT late AND is_reward_granted) AS on_time_granted, count(*) FILTER (WHERE late) AS late_rows
+FROM t GROUP BY 1"""

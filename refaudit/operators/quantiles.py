@@ -7,10 +7,11 @@ so the rank is found with a distributed prefix sum instead:
 
 1. equal values are counted together (a partial aggregation, so a value that
    repeats a billion times is one row);
-2. the distinct values are range-partitioned by (group, value), giving
-   contiguous, balanced slices;
-3. each slice's per-group total is computed (one row per slice and group),
-   and a running total over slices gives each slice's starting rank;
+2. each group's values are cut into contiguous slices at approximate
+   quantiles of that group (a row's slice is a pure function of its group
+   and value, so recomputation never moves a row to another slice);
+3. each slice's total is computed (one row per group and slice), and a
+   running total over slices gives each slice's starting rank;
 4. inside each slice a window running sum gives every value's rank, and the
    first value reaching the target rank is the answer.
 """
@@ -30,11 +31,16 @@ def nearest_rank_percentiles(
     (default: the session's shuffle partitions).
     """
     spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, slices or int(spark.conf.get("spark.sql.shuffle.partitions")))
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    ranged = counted.repartitionByRange(slices, group, value).withColumn("__slice", F.spark_partition_id())
-    per_slice = ranged.groupBy(group, "__slice").agg(F.sum("__c").alias("__slice_rows"))
-    # One row per (slice, group): bounded by the number of slices times groups.
+    cuts = [i / slices for i in range(1, slices)] or [0.5]
+    # Per group at most `slices` cut points; the table has one row per group.
+    bounds = counted.groupBy(group).agg(F.percentile_approx(value, cuts, 10_000).alias("__bounds"))
+    sliced = counted.join(bounds, group).withColumn(
+        "__slice", F.size(F.filter("__bounds", lambda b: b < F.col(value))) if slices > 1 else F.lit(0)
+    ).drop("__bounds")
+    per_slice = sliced.groupBy(group, "__slice").agg(F.sum("__c").alias("__slice_rows"))
+    # One row per (group, slice): bounded by the number of groups times slices.
     before = Window.partitionBy(group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_slice.select(
         group, "__slice",
@@ -42,10 +48,10 @@ def nearest_rank_percentiles(
         F.sum("__slice_rows").over(Window.partitionBy(group)).alias("__n"),
     )
     within = Window.partitionBy(group, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranged.join(starts, [group, "__slice"]).withColumn(
+    ranked = sliced.join(starts, [group, "__slice"]).withColumn(
         "__rank", F.col("__start") + F.sum("__c").over(within)
     )
-    aggs = [F.first("__n").alias("n")]
+    aggs = [F.max("__n").alias("n")]
     for name, p in probs.items():
         # ceil(p * n) computed in exact integer arithmetic for p given in 1e-9 steps.
         scale = 10**9
