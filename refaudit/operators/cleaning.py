@@ -188,7 +188,8 @@ def instant_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
         cols = [c for c in INSTANT_COLUMNS.get(name, ()) if c in raw.columns]
         if not cols:
             continue
-        long_form = raw.select(*cols).unpivot([], cols, "column_name", "text")
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in cols])
+        long_form = raw.select(F.explode(pairs).alias("__p")).select("__p.column_name", "__p.text")
         parts.append(long_form.withColumn("table_name", F.lit(name)))
     texts = reduce(DataFrame.unionByName, parts)
     parsed = parse_instant("text").isNotNull()

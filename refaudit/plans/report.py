@@ -31,13 +31,18 @@ class MissingReferrals(ValueError):
 
 
 def enriched_referrals(cleaned: dict[str, DataFrame], config: AuditConfig = AuditConfig()) -> DataFrame:
-    """Cleaned referral rows with every looked-up field, local time and rule flag."""
-    df = with_log_rollup(cleaned["user_referrals"], cleaned["user_referral_logs"])
+    """Cleaned referral rows with every looked-up field, local time and rule flag.
+
+    The referrer join comes first: it splits the heaviest referrers off into
+    a broadcast branch, and joining before the other lookups keeps what lies
+    below that split to the cleaned referral rows alone.
+    """
+    df = with_referrer(cleaned["user_referrals"], cleaned["user_logs"], config)
+    df = with_log_rollup(df, cleaned["user_referral_logs"])
     df = with_first_lead(df, cleaned["lead_log"])
     df = df.withColumn("referral_source_category", source_category())
     df = with_transaction(df, cleaned["paid_transactions"])
     df = with_status_reward(df, cleaned["user_referral_statuses"], cleaned["referral_rewards"])
-    df = with_referrer(df, cleaned["user_logs"], config)
     df = with_local_times(df, config)
     return with_rule_flags(df, config)
 
