@@ -37,6 +37,9 @@ def test_load_csv_dir_nulls_nested_and_empty(spark, scratch):
     rows = tables["referral_rewards"].collect()
     assert all(r.reward_value is None for r in rows)
     assert all(r.reward_type is None for r in rows)  # declared bigint, bad text becomes null
+    spark.createDataFrame([("1", "x")], "id string, v string").coalesce(2).write.option("header", "true") \
+        .csv(f"{folder}/spark_written.csv")
+    assert sorted(load_csv_dir(spark, folder)) == ["referral_rewards", "spark_written"]
     os.makedirs(f"{scratch}/none")
     assert load_csv_dir(spark, f"{scratch}/none") == {}
     with pytest.raises(FileNotFoundError):
