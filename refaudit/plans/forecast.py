@@ -55,30 +55,39 @@ def holdout_auc(model: PipelineModel, test: DataFrame) -> float | None:
 # --- leads -------------------------------------------------------------------
 
 def lead_features(leads: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row per lead: history before its first deal, its category and how often the log names it.
+    """One row per lead: history before its outcome, its category and how often the log names it.
 
-    label: 1.0 for a lead that reached 'Deal', 0.0 for one marked 'Lost', null
-    for an open lead.
+    label: 1.0 for a lead that reached 'Deal', 0.0 for one marked 'Lost' (and
+    never a deal), null for an open lead.  Only rows before the lead's first
+    'Deal' or 'Lost' row describe it, so the outcome row itself is never a
+    feature.
     """
     known = leads.where(F.col("lead_id").isNotNull())
-    first_deal = F.min(F.when(F.col("current_status") == "Deal", F.col("id"))).over(Window.partitionBy("lead_id"))
-    marked = known.withColumn("__deal_id", first_deal)
-    history = marked.where(F.col("__deal_id").isNull() | (F.col("id") < F.col("__deal_id")))
+    lead = Window.partitionBy("lead_id")
+    first_deal = F.min(F.when(F.col("current_status") == "Deal", F.col("id"))).over(lead)
+    first_end = F.min(F.when(F.col("current_status").isin("Deal", "Lost"), F.col("id"))).over(lead)
+    marked = known.withColumn("__deal_id", first_deal).withColumn("__end_id", first_end)
+    ended = marked.groupBy("lead_id").agg(
+        F.max("__deal_id").alias("__deal_id"), F.max(F.col("__end_id").isNotNull()).alias("__ended")
+    )
+    history = marked.where(F.col("__end_id").isNull() | (F.col("id") < F.col("__end_id")))
     pointed = logs.where(F.col("source_transaction_id").isNotNull()).groupBy(
         F.col("source_transaction_id").alias("lead_id")
     ).agg(F.count(F.lit(1)).alias("log_mentions"))
     per = history.groupBy("lead_id").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         *[F.count_if(F.col("current_status") == s).cast("double").alias(f"n_{s.lower()}") for s in LEAD_STATUSES],
-        F.count_if(F.col("current_status") == "Lost").alias("__lost"),
         F.max_by("current_status", "id").alias("last_status"),
         F.min_by("source_category", "id").alias("source_category"),
         ((F.unix_seconds(F.max("created_at")) - F.unix_seconds(F.min("created_at"))) / 3600.0).alias("span_hours"),
         F.max(F.when(is_valid_zone("timezone_location"), 1.0).otherwise(0.0)).alias("zone_known"),
-        F.max("__deal_id").alias("__deal_id"),
     )
-    out = per.join(pointed, "lead_id", "left").fillna({"log_mentions": 0, "span_hours": 0.0})
-    label = F.when(F.col("__deal_id").isNotNull(), 1.0).when(F.col("__lost") > 0, 0.0)
+    # A lead whose first row already ends it has no history; it keeps zero features.
+    out = ended.join(per, "lead_id", "left").join(pointed, "lead_id", "left").fillna(
+        {"log_mentions": 0, "span_hours": 0.0, "rows_seen": 0, "zone_known": 0.0,
+         **{f"n_{s.lower()}": 0.0 for s in LEAD_STATUSES}}
+    )
+    label = F.when(F.col("__deal_id").isNotNull(), 1.0).when(F.col("__ended"), 0.0)
     return out.select(
         "lead_id", "source_category", "last_status", F.col("rows_seen").cast("double").alias("rows_seen"),
         *[f"n_{s.lower()}" for s in LEAD_STATUSES], "span_hours", "zone_known",
