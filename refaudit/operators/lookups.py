@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from refaudit.config import (
     CATEGORY_OFFLINE, CATEGORY_ONLINE, SOURCE_DRAFT, SOURCE_LEAD, SOURCE_SIGN_UP, AuditConfig,
 )
-from refaudit.functions.zones import is_valid_zone, local_time, month_start
-from refaudit.operators.skew import left_join_split_hot
+from refaudit.functions.zones import local_time, month_start
+from refaudit.operators.skew import left_join_by_key, left_join_split_hot
 
 
 # --- statuses and rewards -------------------------------------------------
@@ -63,7 +63,7 @@ def with_transaction(refs: DataFrame, transactions: DataFrame) -> DataFrame:
         "transaction_status", "transaction_at", "timezone_transaction", "transaction_type",
         "transaction_location", F.lit(True).alias("transaction_matched"),
     )
-    out = refs.join(tx, F.col("transaction_id") == F.col("__tx_id"), "left").drop("__tx_id")
+    out = left_join_by_key(refs, tx, "transaction_id", "__tx_id")
     return out.withColumn("transaction_matched", F.coalesce("transaction_matched", F.lit(False)))
 
 
@@ -166,7 +166,8 @@ def with_first_lead(refs: DataFrame, leads: DataFrame, lead_key: str = "source_t
     """For `Lead` referrals, add the first row of the lead named by `lead_key`.
 
     Adds lead_found, lead_category and lead_zone.  Other sources get a null
-    join key, so they never match and never shuffle into one task together.
+    join key, so they never match, and their keys are spread over the shuffle
+    rather than gathered into one task.
     """
     first = first_lead_rows(leads).select(
         F.col("lead_id").alias("__lead_id"),
@@ -175,9 +176,7 @@ def with_first_lead(refs: DataFrame, leads: DataFrame, lead_key: str = "source_t
         F.lit(True).alias("lead_found"),
     )
     key = F.when(F.col("referral_source") == SOURCE_LEAD, F.col(lead_key))
-    out = refs.withColumn("__lead_key", key).join(
-        first, F.col("__lead_key") == F.col("__lead_id"), "left"
-    ).drop("__lead_key", "__lead_id")
+    out = left_join_by_key(refs.withColumn("__lead_key", key), first, "__lead_key", "__lead_id").drop("__lead_key")
     return out.withColumn("lead_found", F.coalesce("lead_found", F.lit(False)))
 
 
@@ -225,5 +224,5 @@ def with_local_times(df: DataFrame, config: AuditConfig = AuditConfig()) -> Data
 __all__ = [
     "status_labels", "reward_days", "with_status_reward", "with_transaction", "member_latest",
     "with_referrer", "log_rollup", "with_log_rollup", "first_lead_rows", "with_first_lead",
-    "source_category", "with_local_times", "is_valid_zone",
+    "source_category", "with_local_times",
 ]

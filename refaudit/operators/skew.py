@@ -11,9 +11,39 @@ line of defence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Surrogate keys start with a NUL character, which no id in the tables holds;
+# joins also require the original key to be non-null, so a surrogate can never match.
+_SURROGATE_PREFIX = "\u0000"
+
+
+def spread_nulls(key: Column, *identity: Column) -> Column:
+    """The key as text, with each null replaced by a distinct value that matches nothing.
+
+    A left outer join keeps rows whose key is null, and a shuffle hashes all
+    of them into one partition; a quarter of the referrals without a referrer
+    would land in one task.  Replacing the nulls by values derived from the
+    row spreads them over all partitions.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit(_SURROGATE_PREFIX), F.xxhash64(*identity).cast("string")))
+
+
+def left_join_by_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+    """`fact LEFT JOIN dim ON fact.key = dim.dim_key`, keeping fact's columns and dim's other columns.
+
+    Rows with a null key are spread over the shuffle instead of piling into
+    one partition.  `dim` must not share column names with `fact` other than
+    the key.
+    """
+    dim_key = dim_key or key
+    identity = [F.col(f"`{c}`") for c in fact.columns]
+    probe = fact.withColumn("__probe", spread_nulls(F.col(key), *identity))
+    right = dim.withColumnRenamed(dim_key, "__dim_key")
+    cond = (F.col("__probe") == F.col("__dim_key").cast("string")) & F.col(key).isNotNull()
+    return probe.join(right, cond, "left").drop("__probe", "__dim_key")
+
 
 def heaviest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     """The k most frequent non-null values of `key` (at most k rows, so safe to broadcast)."""
@@ -27,13 +57,14 @@ def left_join_split_hot(fact: DataFrame, dim: DataFrame, key: str, k: int = 16)
     The k heaviest keys of `fact` are joined against their (at most k) `dim`
     rows through a broadcast; every other row goes through the ordinary
     shuffle join, which the heavy keys no longer unbalance.  Rows with a null
-    key stay on the shuffle side and find no match.
+    key stay on the shuffle side, spread over its partitions, and find no
+    match.
     """
     if k <= 0:
-        return fact.join(dim, key, "left")
+        return left_join_by_key(fact, dim, key)
     hot = heaviest_keys(fact, key, k).withColumn("__hot", F.lit(True))
     tagged = fact.join(F.broadcast(hot), key, "left")
     hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
     hot_rows = tagged.where(F.col("__hot")).drop("__hot").join(F.broadcast(hot_dim), key, "left")
-    cold_rows = tagged.where(F.col("__hot").isNull()).drop("__hot").join(dim, key, "left")
+    cold_rows = left_join_by_key(tagged.where(F.col("__hot").isNull()).drop("__hot"), dim, key)
     return hot_rows.unionByName(cold_rows)

@@ -17,6 +17,7 @@ from refaudit.operators.lookups import (
     with_status_reward, with_transaction,
 )
 from refaudit.operators.rules import with_rule_flags
+from refaudit.operators.skew import left_join_by_key
 
 REPORT_COLUMNS = (
     "referral_id", "referrer_id", "referee_id", "referral_at", "referral_status", "transaction_id",
@@ -80,7 +81,7 @@ def fan_out_report(cleaned: dict[str, DataFrame], config: AuditConfig = AuditCon
         F.col("is_deleted").alias("__deleted"),
         F.col("timezone_homeclub").alias("referrer_timezone"),
     ).distinct()
-    df = df.join(states, "referrer_id", "left")
+    df = left_join_by_key(df, states, "referrer_id")
     df = df.withColumn(
         "referrer_membership_expired",
         F.coalesce("__expiry", F.lit(config.unknown_referrer_expiry).cast("timestamp_ntz")),

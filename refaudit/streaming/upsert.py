@@ -9,7 +9,6 @@ row changes nothing.  The merge rewrites the state as a new version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refaudit.operators.cleaning import coerce_columns, keep_condition
 from refaudit.operators.versions import STATE_COLUMNS, merge_versions
