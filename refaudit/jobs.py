@@ -46,8 +46,15 @@ def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
 
 
 def _clean_one(spark: SparkSession, data_dir: str, name: str, job: str) -> DataFrame:
-    cleaned = cleaning.clean_table(_raw(spark, data_dir, name)[name], name)
-    return write_table(cleaned, output_path(spark, job, name))
+    """Clean one table, write it, and write (and log) how many rows each step removed."""
+    raw = _raw(spark, data_dir, name)[name]
+    written = write_table(cleaning.clean_table(raw, name), output_path(spark, job, name))
+    counts = write_table(cleaning.cleaning_audit({name: raw}), output_path(spark, job, "counts")).first()
+    log.info(
+        "%s: %d rows in, %d repeats removed, %d dropped for missing values, %d rows out",
+        name, counts.rows_in, counts.repeats_removed, counts.null_policy_dropped, counts.rows_out,
+    )
+    return written
 
 
 # --- cleaning ----------------------------------------------------------------
