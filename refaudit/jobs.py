@@ -382,9 +382,13 @@ def shared_transaction_referrals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def referral_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per referral: the latest version wins; written as the current-state table."""
+    """One current row per referral: the latest version wins; written as the current-state table.
+
+    The table is written range-partitioned and sorted by referral_id, so each
+    file covers a contiguous key range and a lookup by id skips the others.
+    """
     refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
-    state = versions.latest_versions(refs)
+    state = versions.latest_versions(refs).repartitionByRange("referral_id").sortWithinPartitions("referral_id")
     return write_table(state, output_path(spark, "referral_latest_state", "current"))
 
 
