@@ -20,10 +20,15 @@ _RUNTIME_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the audit needs and return the session."""
+    """Apply the runtime settings the audit needs and return the session.
+
+    Also makes sure a checkpoint folder is known, since iterative jobs cut
+    their lineage with `checkpoint()`.
+    """
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    workspace(spark)
     return spark
 
 
