@@ -271,6 +271,11 @@ def reward_liability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.reward_liability(_enriched(spark, data_dir))
 
 
+def referrer_reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referrer and month: reward days promised, backed by valid referrals, and granted."""
+    return analytics.referrer_reward_ledger(_enriched(spark, data_dir))
+
+
 def club_referral_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per club of the matched payment: paid new memberships and valid referrals."""
     return analytics.club_performance(_enriched(spark, data_dir))

@@ -690,3 +690,11 @@ t AS (SELECT *, coalesce(created_at < prev_max - INTERVAL 7 DAY, false) AS late
 SELECT CAST(created_at AS DATE) AS event_date, count(*) FILTER (WHERE NOT late) AS on_time_rows,
   count(*) FILTER (WHERE NOT late AND is_reward_granted) AS on_time_granted, count(*) FILTER (WHERE late) AS late_rows
 FROM t GROUP BY 1"""
+
+REFERRER_REWARD_LEDGER_SQL = _from_enriched(
+    """referrer_id, CAST(date_trunc('month', referral_at) AS DATE) AS month, count(*) AS rewarded_referrals,
+  CAST(sum(reward_value) AS BIGINT) AS reward_days,
+  CAST(coalesce(sum(reward_value) FILTER (WHERE is_business_logic_valid), 0) AS BIGINT) AS valid_reward_days,
+  count(*) FILTER (WHERE referee_reward_granted) AS granted_referrals,
+  count(*) FILTER (WHERE is_business_logic_valid AND NOT referee_reward_granted) AS ungranted_valid""",
+    "WHERE referrer_id IS NOT NULL AND reward_value > 0 GROUP BY ALL")

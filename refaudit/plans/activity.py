@@ -9,8 +9,9 @@ from refaudit.operators.lookups import first_lead_rows, log_rollup
 
 
 def grant_value_counts(logs: DataFrame) -> DataFrame:
-    """Cleaned log rows per value of is_reward_granted."""
-    return logs.groupBy("is_reward_granted").agg(F.count(F.lit(1)).alias("row_count"))
+    """Cleaned log rows per value of is_reward_granted, most frequent first."""
+    counts = logs.groupBy("is_reward_granted").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.orderBy(F.desc("row_count"), "is_reward_granted")
 
 
 def daily_log_volume(logs: DataFrame, window_days: int = 7) -> DataFrame:

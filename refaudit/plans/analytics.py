@@ -176,3 +176,22 @@ def stratified_sample(enriched: DataFrame, strata: list[str], k: int, seed: int,
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
     w = Window.partitionBy(*strata).orderBy(draw, *[F.col(c).asc_nulls_first() for c in identity])
     return enriched.withColumn("__pick", F.row_number().over(w)).where(F.col("__pick") <= k).select(*columns)
+
+
+def referrer_reward_ledger(report: DataFrame) -> DataFrame:
+    """Per referrer and UTC month of referral: rewards promised, how many are backed by a valid
+    referral, and how many were granted in the log.
+
+    Only report rows with a referrer and a reward count.  `ungranted_valid` flags
+    money owed: valid rewarded referrals whose reward the log never granted.
+    """
+    rewarded = report.where(F.col("referrer_id").isNotNull() & (F.col("reward_value") > 0))
+    valid = F.col("is_business_logic_valid")
+    granted = F.col("referee_reward_granted")
+    return rewarded.groupBy("referrer_id", utc_month("referral_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("rewarded_referrals"),
+        F.sum("reward_value").cast("long").alias("reward_days"),
+        F.coalesce(F.sum(F.when(valid, F.col("reward_value"))), F.lit(0)).cast("long").alias("valid_reward_days"),
+        F.count_if(granted).alias("granted_referrals"),
+        F.count_if(valid & ~granted).alias("ungranted_valid"),
+    )
