@@ -45,9 +45,9 @@ def with_status_reward(refs: DataFrame, statuses: DataFrame, rewards: DataFrame)
     ).join(
         reward_days(rewards), F.col("referral_reward_id") == F.col("__reward_id"), "left"
     )
-    return out.withColumn(
-        "reward_value", F.coalesce(F.col("__reward_value"), F.lit(0)).cast("long")
-    ).withColumn("is_rewarded", F.col("reward_value") > 0).drop("__status_id", "__reward_id", "__reward_value")
+    reward = F.coalesce(F.col("__reward_value"), F.lit(0)).cast("long")
+    kept = [c for c in out.columns if c not in ("__status_id", "__reward_id", "__reward_value")]
+    return out.select(*kept, reward.alias("reward_value"), (reward > 0).alias("is_rewarded"))
 
 
 # --- payments --------------------------------------------------------------
@@ -211,13 +211,17 @@ def with_local_times(df: DataFrame, config: AuditConfig = AuditConfig()) -> Data
         .when(F.col("zone_origin") == "referrer", F.col("referrer_timezone"))
         .otherwise(F.lit(config.default_zone))
     )
-    return (
-        df.withColumn("zone_origin", origin)
-        .withColumn("effective_timezone", zone)
-        .withColumn("local_referral_at", local_time("referral_at", "effective_timezone"))
-        .withColumn("local_transaction_at", local_time("transaction_at", "timezone_transaction"))
-        .withColumn("referral_month", month_start("local_referral_at"))
-        .withColumn("transaction_month", month_start("local_transaction_at"))
+    with_origin = df.select("*", origin.alias("zone_origin"))
+    with_zone = with_origin.select("*", zone.alias("effective_timezone"))
+    with_local = with_zone.select(
+        "*",
+        local_time("referral_at", "effective_timezone").alias("local_referral_at"),
+        local_time("transaction_at", "timezone_transaction").alias("local_transaction_at"),
+    )
+    return with_local.select(
+        "*",
+        month_start("local_referral_at").alias("referral_month"),
+        month_start("local_transaction_at").alias("transaction_month"),
     )
 
 

@@ -71,10 +71,9 @@ def verdict(flags: dict[str, Column]) -> Column:
 
 
 def with_rule_flags(df: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
-    """Add every rule flag and `is_business_logic_valid`."""
+    """Add every rule flag and `is_business_logic_valid` (two projections)."""
     flags = rule_columns(config)
-    out = df
-    for name in RULE_COLUMNS:
-        out = out.withColumn(name, flags[name])
+    kept = [c for c in df.columns if c not in RULE_COLUMNS and c != "is_business_logic_valid"]
+    out = df.select(*kept, *[flags[name].alias(name) for name in RULE_COLUMNS])
     named = {n: F.col(n) for n in RULE_COLUMNS}
-    return out.withColumn("is_business_logic_valid", verdict(named))
+    return out.select("*", verdict(named).alias("is_business_logic_valid"))
