@@ -39,6 +39,11 @@ def _fit(train: DataFrame, features: list[str]) -> PipelineModel:
     return Pipeline(stages=[assembler, scaler, model]).fit(train)
 
 
+def _trainable(train: DataFrame) -> bool:
+    """A model needs both outcomes among its training rows."""
+    return {r.label for r in train.select("label").distinct().collect()} == {0.0, 1.0}
+
+
 def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array("probability")[1]
 
@@ -106,14 +111,16 @@ def score_open_leads(leads: DataFrame, logs: DataFrame) -> tuple[DataFrame, floa
     feats = lead_features(leads, logs).checkpoint()
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _holdout(labelled, "lead_id")
+    open_leads = feats.where(F.col("label").isNull())
+    columns = ["lead_id", "source_category", "last_status", F.col("rows_seen").cast("long").alias("rows_seen"),
+               F.col("log_mentions").cast("long").alias("log_mentions")]
+    if not _trainable(train):
+        # Without both outcomes there is nothing to learn; open leads stay unscored.
+        return open_leads.select(*columns, F.lit(None).cast("double").alias("deal_probability")), None
     model = _fit(train, LEAD_FEATURES)
     auc = holdout_auc(model, test)
-    scored = model.transform(feats.where(F.col("label").isNull()))
-    return scored.select(
-        "lead_id", "source_category", "last_status", F.col("rows_seen").cast("long").alias("rows_seen"),
-        F.col("log_mentions").cast("long").alias("log_mentions"),
-        _probability(scored).alias("deal_probability"),
-    ), auc
+    scored = model.transform(open_leads)
+    return scored.select(*columns, _probability(scored).alias("deal_probability")), auc
 
 
 # --- referrals ---------------------------------------------------------------
@@ -157,11 +164,18 @@ def forecast_pending(enriched: DataFrame) -> tuple[DataFrame, float | None]:
     feats = referral_features(enriched).checkpoint()
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _holdout(labelled, "referral_id")
-    model = _fit(train, REFERRAL_FEATURES)
-    auc = holdout_auc(model, test)
     open_rows = feats.where(F.col("label").isNull())
     latest = open_rows.groupBy("referral_id").agg(F.max("updated_at").alias("updated_at"))
-    scored = model.transform(open_rows.join(latest, ["referral_id", "updated_at"], "left_semi"))
+    pending = open_rows.join(latest, ["referral_id", "updated_at"], "left_semi")
+    if not _trainable(train):
+        # Without both outcomes there is nothing to learn; pending referrals stay unscored.
+        return pending.select(
+            "referral_id", "referral_source", "updated_at", F.lit(None).cast("double").alias("success_probability"),
+            F.lit(None).cast("boolean").alias("predicted_success"),
+        ), None
+    model = _fit(train, REFERRAL_FEATURES)
+    auc = holdout_auc(model, test)
+    scored = model.transform(pending)
     prob = _probability(scored)
     return scored.select(
         "referral_id", "referral_source", "updated_at", prob.alias("success_probability"),

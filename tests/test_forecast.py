@@ -49,3 +49,16 @@ def test_grant_alerts_match_a_batch_join(spark, small_dir, scratch):
     valid = {r.user_referral_id for r in verdicts.where("is_business_logic_valid").collect()}
     expected = {r.id for r in grants.collect() if r.user_referral_id not in valid}
     assert {r.log_id for r in alerts.collect()} == expected
+
+
+def test_no_model_without_both_outcomes(spark):
+    # Made-up leads for the test: none ever reaches a deal.
+    rows = [(1, "L1", "Online", "2024-01-01T00:00:00.000Z", "C", "Asia/Jakarta", "Fresh"),
+            (2, "L1", "Online", "2024-01-02T00:00:00.000Z", "C", "Asia/Jakarta", "Lost"),
+            (3, "L2", "Offline", "2024-01-01T00:00:00.000Z", "C", "Asia/Jakarta", "Warm")]
+    from refaudit.schemas import RAW_SCHEMAS
+    leads = clean_tables({"lead_log": spark.createDataFrame(rows, RAW_SCHEMAS["lead_log"])})["lead_log"]
+    logs = spark.createDataFrame([], RAW_SCHEMAS["user_referral_logs"])
+    scored, auc = forecast.score_open_leads(leads, logs)
+    got = scored.collect()
+    assert auc is None and [r.lead_id for r in got] == ["L2"] and got[0].deal_probability is None
