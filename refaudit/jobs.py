@@ -464,6 +464,13 @@ def lead_conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.lead_conversion(c["lead_log"], c["user_referral_logs"])
 
 
+def lead_referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lead category and month: leads, referred leads, conversions and valid referrals."""
+    cleaned = _cleaned(spark, data_dir)
+    enriched = report_plan.enriched_referrals(cleaned, CONFIG)
+    return activity.lead_referral_funnel(cleaned["lead_log"], enriched)
+
+
 def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each status step between adjacent rows of a lead."""
     return activity.lead_transitions(_cleaned(spark, data_dir, "lead_log")["lead_log"])

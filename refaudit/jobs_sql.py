@@ -698,3 +698,18 @@ REFERRER_REWARD_LEDGER_SQL = _from_enriched(
   count(*) FILTER (WHERE referee_reward_granted) AS granted_referrals,
   count(*) FILTER (WHERE is_business_logic_valid AND NOT referee_reward_granted) AS ungranted_valid""",
     "WHERE referrer_id IS NOT NULL AND reward_value > 0 GROUP BY ALL")
+
+LEAD_REFERRAL_FUNNEL_SQL = f"""WITH {ENRICHED_CTES},
+per AS (
+  SELECT lead_id, arg_min_null(source_category, id) AS source_category,
+         CAST(date_trunc('month', arg_min_null(created_at, id)) AS DATE) AS month,
+         bool_or(coalesce(current_status = 'Deal', false)) AS converted
+  FROM c_leads WHERE lead_id IS NOT NULL GROUP BY lead_id),
+ref AS (
+  SELECT referee_id, bool_or(is_business_logic_valid) AS valid_referral
+  FROM enriched WHERE referral_source = 'Lead' AND referee_id IS NOT NULL GROUP BY referee_id)
+SELECT p.source_category, p.month, count(*) AS leads, count(r.referee_id) AS referred_leads,
+  count(*) FILTER (WHERE p.converted) AS converted_leads,
+  count(*) FILTER (WHERE r.referee_id IS NOT NULL AND p.converted) AS referred_converted,
+  count(*) FILTER (WHERE coalesce(r.valid_referral, false)) AS valid_referred
+FROM per p LEFT JOIN ref r ON p.lead_id = r.referee_id GROUP BY ALL"""

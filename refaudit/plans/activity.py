@@ -167,3 +167,33 @@ def reference_check(name: str, values: DataFrame, value_col: str, targets: DataF
         F.coalesce(F.sum(F.when(present & ~found, F.col("__n"))), F.lit(0)).cast("long").alias("unmatched_rows"),
         F.count_if(present & ~found).alias("distinct_unmatched"),
     )
+
+
+def lead_referral_funnel(leads: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per lead category and UTC month of the lead's first row: leads, how many were referred
+    (some 'Lead' referral names them as referee), converted, both, and referred with a valid
+    referral.
+
+    Referrals are reduced to one row per referee before the join, so a lead
+    named by many referrals is still one row.
+    """
+    first = first_lead_rows(leads).select(
+        "lead_id", "source_category", F.trunc(F.to_date("created_at"), "month").alias("month")
+    )
+    converted = leads.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+        F.bool_or(F.coalesce(F.col("current_status") == "Deal", F.lit(False))).alias("converted")
+    )
+    referred = enriched.where(
+        (F.col("referral_source") == "Lead") & F.col("referee_id").isNotNull()
+    ).groupBy(F.col("referee_id").alias("lead_id")).agg(
+        F.lit(True).alias("referred"), F.bool_or("is_business_logic_valid").alias("valid_referral")
+    )
+    per_lead = first.join(converted, "lead_id").join(referred, "lead_id", "left")
+    is_referred = F.coalesce(F.col("referred"), F.lit(False))
+    return per_lead.groupBy("source_category", "month").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(is_referred).alias("referred_leads"),
+        F.count_if("converted").alias("converted_leads"),
+        F.count_if(is_referred & F.col("converted")).alias("referred_converted"),
+        F.count_if(F.coalesce(F.col("valid_referral"), F.lit(False))).alias("valid_referred"),
+    )
