@@ -54,7 +54,8 @@ def connected_components(
             "node", F.least("label", F.coalesce("from_links", "label")).alias("label")
         )
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
+        # A large component gives many nodes the same label; split those labels off too.
+        jumped = left_join_split_hot(stepped, parent, "label", hot_links).select(
             "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
