@@ -1,8 +1,9 @@
 """The instant rule: which text is a point in time, and which point.
 
 Accepted: ISO 8601 text with a full date, then optionally `T` or a space and a
-time `HH:mm:ss` with an optional fraction, then optionally `Z` or a `+HH:mm` /
-`-HH:mm` offset.  No offset means UTC; a date alone means midnight UTC.
+time `HH:mm:ss` (hours 00-23, no leap second) with an optional fraction of up
+to six digits, then optionally `Z` or a `+HH:mm` / `-HH:mm` offset of at most
+18 hours.  No offset means UTC; a date alone means midnight UTC.
 Everything else, impossible calendar dates included, is not an instant.
 
 Spark's own cast accepts far more shapes (a bare year, a bare time of day), so
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?$"
 OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"
 
 
