@@ -26,6 +26,8 @@ overhead, so one job applies a run of consecutive day batches
 
 from __future__ import annotations
 
+import concurrent.futures as cf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -61,13 +63,15 @@ def committed_batches(refs: DataFrame, root: str) -> set[str]:
 
 
 def apply_batches(
-    refs: DataFrame, root: str, max_batches: int | None = None, days_per_job: int = 31
+    refs: DataFrame, root: str, max_batches: int | None = None, days_per_job: int = 31, parallel: int = 4
 ) -> list[str]:
     """Apply the not yet committed batches of `refs` (cleaned referral rows); return the keys applied.
 
-    Batches are applied in date order, up to `days_per_job` consecutive ones
-    per Spark job and commit.  `max_batches` stops after that many batches
-    (to run the job in pieces).
+    Batches are submitted in date order, up to `days_per_job` consecutive ones
+    per Spark job and commit, `parallel` jobs at a time (the jobs touch
+    disjoint days and merges commute, so finishing order does not matter; a
+    restart applies exactly the days not yet committed).  `max_batches` stops
+    after that many batches (to run the job in pieces).
     """
     spark = refs.sparkSession
     keyed = refs.withColumn("day", batch_key())
@@ -76,11 +80,15 @@ def apply_batches(
     done = committed_batches(refs, root)
     pending = [k for k in keys if k not in done][: max_batches if max_batches is not None else None]
     step = max(1, days_per_job)
-    for start in range(0, len(pending), step):
-        group = pending[start:start + step]
+    groups = [pending[i:i + step] for i in range(0, len(pending), step)]
+
+    def apply(group: list[str]) -> None:
         batch = staged.where(F.col("day").isin(*group))
         winners = merge_versions(batch.limit(0), batch, keys=("day", "referral_id"))
         winners.write.mode("overwrite").parquet(f"{root}/batches/first={group[0]}")
+
+    with cf.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(apply, groups))
     return pending
 
 
