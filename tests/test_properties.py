@@ -61,3 +61,30 @@ def test_report_does_not_depend_on_partitioning(spark, small_dir):
     a = enriched_referrals(clean_tables(one)).select(*cols)
     b = enriched_referrals(clean_tables(many)).select(*cols)
     assert rows(a) == rows(b)
+
+
+ISO_LIKE = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["T", " ", "t", "_"]),
+    st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+    st.sampled_from(["", ".5", ".123", ".123456", ".1234567", "."]),
+    st.sampled_from(["", "Z", "z", "+07:00", "-03:30", "+18:00", "+18:30", "+25:00", "+0700", " UTC"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(ISO_LIKE, st.text(max_size=12)), min_size=1, max_size=60))
+def test_instant_rule_agrees_with_its_sql_statement(spark, texts):
+    import duckdb
+
+    from refaudit.functions.instants import parse_instant
+    from refaudit.jobs_sql import _instant
+
+    got = {r.v: r.t for r in spark.createDataFrame([(t,) for t in texts], "v string")
+           .select("v", parse_instant("v").alias("t")).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute("CREATE TABLE x(v VARCHAR)")
+    con.executemany("INSERT INTO x VALUES (?)", [(t,) for t in texts])
+    expected = {r[0]: r[1] for r in con.execute(f"SELECT v, {_instant('v')} FROM x").fetchall()}
+    assert got == expected
