@@ -46,20 +46,20 @@ _SUMMARY_SCHEMA = StructType([
 
 def _misra_gries(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
             keys = batch["key"].dropna()
             seen += len(keys)
-            for key, n in keys.value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
+            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
             if len(counters) > capacity:
                 # Subtract the (capacity+1)-th largest counter from all and keep
                 # the positive ones: the mergeable Misra-Gries reduction.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        rows = [(k, v, 0) for k, v in counters.items()] + [(None, 0, seen)]
-        yield pd.DataFrame(rows, columns=["key", "counter", "seen"])
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"key": counters.index.astype(object), "counter": counters.values, "seen": 0})
+        total = pd.DataFrame({"key": [None], "counter": [0], "seen": [seen]})
+        yield pd.concat([out, total], ignore_index=True).astype({"counter": "int64", "seen": "int64"})
     return summarize
 
 
