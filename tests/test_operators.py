@@ -134,3 +134,23 @@ def test_daily_rolling_fills_gaps(spark):
     assert len(out) == 9
     assert out[0] == ("2024-01-01", 1, 1, 1) and out[3] == ("2024-01-04", 1, 0, 2)
     assert out[7] == ("2024-01-08", 0, 0, 1) and out[8] == ("2024-01-09", 1, 0, 2)
+
+
+def test_null_keys_spread_over_the_shuffle(spark):
+    from refaudit.operators.skew import left_join_by_key
+
+    fact = spark.createDataFrame([(None, i) for i in range(2000)] + [(f"k{i}", i) for i in range(20)],
+                                 "key string, n int")
+    dim = spark.createDataFrame([(f"k{i}", f"v{i}") for i in range(20)], "key string, v string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = left_join_by_key(fact, dim, "key").withColumn("part", F.spark_partition_id())
+        null_parts = joined.where(F.col("key").isNull()).select("part").distinct().count()
+        assert null_parts > 1
+        assert joined.where(F.col("v").isNotNull()).count() == 20
+        assert joined.count() == 2020
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
