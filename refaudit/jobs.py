@@ -30,7 +30,7 @@ from refaudit.sources import csv
 from refaudit.streaming import common as stream_common
 from refaudit.streaming import daily_counts, grant_alerts, log_state, upsert
 from refaudit.sources.tables import ingest_report, read_tables
-from refaudit.tables import output_path, run_each, write_table
+from refaudit.tables import output_path, write_table
 
 CONFIG = AuditConfig()
 log = logging.getLogger(__name__)
@@ -512,31 +512,9 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_tables(_raw(spark, data_dir), typed=False)
 
 
-def _profile_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Profile each cleaned table in its own job and write it; a failing table is skipped.
-
-    The per-table jobs run side by side, and each writes its own folder, so
-    a failure in one table leaves the others' profiles complete.
-    """
-    def job(name: str, df: DataFrame):
-        path = f"{folder}/{name}"
-        return lambda: (profiling.profile_table(df, name, typed=True).write.mode("overwrite").parquet(path), path)[1]
-
-    results = run_each({name: job(name, df) for name, df in cleaned.items()})
-    written = []
-    for name, result in results.items():
-        if isinstance(result, BaseException):
-            log.warning("profile of %s failed: %s", name, str(result).splitlines()[0] if str(result) else result)
-        else:
-            written.append(result)
-    if not written:
-        return spark.createDataFrame([], profiling.PROFILE_SCHEMA)
-    return spark.read.schema(profiling.PROFILE_SCHEMA).parquet(*written)
-
-
 def profile_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the seven cleaned tables, written per table to the workspace."""
-    return _profile_cleaned(spark, _cleaned(spark, data_dir), output_path(spark, "profile_cleaned_tables"))
+    return profiling.write_profiles(spark, _cleaned(spark, data_dir), output_path(spark, "profile_cleaned_tables"))
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,20 @@ def test_audit_run_defaults_and_missing_referrals(spark, scratch):
     spark.createDataFrame([], RAW_SCHEMAS["user_referrals"]).write.parquet(f"{empty}/user_referrals.parquet")
     with pytest.raises(MissingReferrals):
         run_audit(spark, empty, f"{scratch}/out3")
+
+
+def test_a_failing_profile_leaves_the_others(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from refaudit.operators.profiling import write_profiles
+
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    # Made-up table for the test whose values fail only when the job runs (ANSI cast of text).
+    bad = spark.createDataFrame([("x",)], "t string").select(F.col("t").cast("int").alias("n"))
+    saved = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        profile = write_profiles(spark, {"good": good, "bad": bad}, f"{scratch}/profile")
+        assert {r.table_name for r in profile.collect()} == {"good"}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", saved)
