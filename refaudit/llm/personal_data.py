@@ -36,6 +36,9 @@ SENTENCES = (
     "Tel. [0{n}{n} {n}{n}{n}{n} {n}{n}{n}{n}]{local_phone} during the day",
     "fax [0{n}{n}{n}/{n}{n}{n}{n}{n}{n}]{local_phone} for orders",
     "ring [{n}{n}{n}.{n}{n}{n}.{n}{n}{n}{n}]{local_phone} today",
+    "the shop answers [{n}{n}{n}-{n}{n}{n}-{n}{n}{n}{n}]{local_phone} until six",
+    "[{n}{n}{n}-{n}{n}{n}-{n}{n}{n}{n}]{local_phone} , ask for the owner",
+    "leave word under [({n}{n}{n}) {n}{n}{n}-{n}{n}{n}{n}]{local_phone} .",
     "write to [anna.smith at example dot com]{spelled_email} for details",
     "contact [info (at) example (dot) org]{spelled_email} about it",
     "mail [j.doe [at] example [dot] net]{spelled_email} soon",

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Cached words (and as many word pieces) per worker; a full cache starts afresh, which bounds memory.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
 
 # Characters whose lower case and composed form are single characters, so that
 # Python and the tokenizer agree on them.
@@ -72,9 +72,13 @@ class WordTokenizer:
         for held in (self.words, self.pieces):
             if len(held) > CACHE_ENTRIES:
                 held.clear()
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            # The vocabulary is lower case; only a special token's text could tell the difference.
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.words.get, distinct))
         if None in found:
             self._learn([word for word, ids in zip(distinct, found) if ids is None])
