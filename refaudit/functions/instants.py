@@ -1,8 +1,8 @@
 """The instant rule: which text is a point in time, and which point.
 
 Accepted: ISO 8601 text with a full date, then optionally `T` or a space and a
-time `HH:mm:ss` (hours 00-23, no leap second) with an optional fraction of up
-to six digits, then optionally `Z` or a `+HH:mm` / `-HH:mm` offset of at most
+time `HH:mm:ss` (hours 00-23, no leap second) with an optional fraction, of
+which microseconds are kept, then optionally `Z` or a `+HH:mm` / `-HH:mm` offset of at most
 18 hours.  No offset means UTC; a date alone means midnight UTC.
 Everything else, impossible calendar dates included, is not an instant.
 
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?$"
-OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?\z"
+OFFSET_PATTERN = r"[+-]\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def is_instant_text(c: Column | str) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """Text to `timestamp` by the instant rule; anything else becomes null."""
     text = _col(c)
-    return F.when(is_instant_text(text), F.try_to_timestamp(text))
+    return F.when(is_instant_text(text), F.try_to_timestamp(F.regexp_replace(text, r"(\.\d{6})\d+", "$1")))
 
 
 def has_offset(c: Column | str) -> Column:

@@ -48,8 +48,8 @@ def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
 def _clean_one(spark: SparkSession, data_dir: str, name: str, job: str) -> DataFrame:
     """Clean one table, write it, and write (and log) how many rows each step removed."""
     raw = _raw(spark, data_dir, name)[name]
-    written = write_table(cleaning.clean_table(raw, name), output_path(spark, job, name))
-    counts = write_table(cleaning.cleaning_audit({name: raw}), output_path(spark, job, "counts")).first()
+    written = write_table(cleaning.clean_table(raw, name), f"{_run_folder(spark, job, data_dir)}/{name}")
+    counts = write_table(cleaning.cleaning_audit({name: raw}), f"{_run_folder(spark, job, data_dir)}/counts").first()
     log.info(
         "%s: %d rows in, %d repeats removed, %d dropped for missing values, %d rows out",
         name, counts.rows_in, counts.repeats_removed, counts.null_policy_dropped, counts.rows_out,
@@ -120,8 +120,8 @@ def referral_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw referral rows failing a check, each with every reason; accepted rows go to a clean table."""
     raw = _raw(spark, data_dir, "user_referrals")["user_referrals"]
     accepted, rejected = cleaning.split_quarantine(raw)
-    write_table(accepted, output_path(spark, "referral_quarantine", "accepted"))
-    return write_table(rejected, output_path(spark, "referral_quarantine", "quarantined"))
+    write_table(accepted, f"{_run_folder(spark, 'referral_quarantine', data_dir)}/accepted")
+    return write_table(rejected, f"{_run_folder(spark, 'referral_quarantine', data_dir)}/quarantined")
 
 
 def ingest_referral_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +394,7 @@ def referral_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
     state = versions.latest_versions(refs).repartitionByRange("referral_id").sortWithinPartitions("referral_id")
-    return write_table(state, output_path(spark, "referral_latest_state", "current"))
+    return write_table(state, f"{_run_folder(spark, 'referral_latest_state', data_dir)}/current")
 
 
 def referral_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def referral_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to one row per referral id; written as a table."""
     c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs")
     summary = activity.log_summary(c["user_referral_logs"], c["user_referrals"])
-    return write_table(summary, output_path(spark, "referral_log_summary", "summary"))
+    return write_table(summary, f"{_run_folder(spark, 'referral_log_summary', data_dir)}/summary")
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,7 +514,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the seven cleaned tables, written per table to the workspace."""
-    return profiling.write_profiles(spark, _cleaned(spark, data_dir), output_path(spark, "profile_cleaned_tables"))
+    return profiling.write_profiles(spark, _cleaned(spark, data_dir), _run_folder(spark, "profile_cleaned_tables", data_dir))
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,7 +533,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as CSV (replacing any earlier export) and return it read back as text."""
     report = report_plan.referral_report(_cleaned(spark, data_dir), CONFIG)
-    path = output_path(spark, "report_csv_export", "report")
+    path = f"{_run_folder(spark, 'report_csv_export', data_dir)}/report"
     csv.write_csv(report, path)
     return csv.read_csv_text(spark, path, list(report_plan.REPORT_COLUMNS))
 
@@ -541,7 +541,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit: clean, profile and validate the seven tables, writing every output."""
     session.prepare(spark)
-    return audit_run.run_audit(spark, data_dir, output_path(spark, "referral_audit_run"), CONFIG)
+    return audit_run.run_audit(spark, data_dir, _run_folder(spark, "referral_audit_run", data_dir), CONFIG)
 
 
 # --- versions over time and streams ---------------------------------------------------

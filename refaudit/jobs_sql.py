@@ -8,7 +8,7 @@ independent statement of the rules, not part of any job.
 
 from __future__ import annotations
 
-_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?$"
+_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?\z"
 _OFFSET_RE = r"[+-]\d{2}:\d{2}$"
 _REGION_RE = r"^[A-Z][A-Za-z]+(/[A-Za-z0-9_+-]+)+$"
 

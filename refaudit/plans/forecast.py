@@ -165,8 +165,10 @@ def forecast_pending(enriched: DataFrame) -> tuple[DataFrame, float | None]:
     labelled = feats.where(F.col("label").isNotNull())
     train, test = _holdout(labelled, "referral_id")
     open_rows = feats.where(F.col("label").isNull())
-    latest = open_rows.groupBy("referral_id").agg(F.max("updated_at").alias("updated_at"))
-    pending = open_rows.join(latest, ["referral_id", "updated_at"], "left_semi")
+    latest = open_rows.groupBy("referral_id").agg(F.max("updated_at").alias("latest_at")).withColumnRenamed("referral_id", "latest_id")
+    # A referral whose only versions have no update time is pending too.
+    same = (F.col("referral_id") == F.col("latest_id")) & F.col("updated_at").eqNullSafe(F.col("latest_at"))
+    pending = open_rows.join(latest, same, "left_semi")
     if not _trainable(train):
         # Without both outcomes there is nothing to learn; pending referrals stay unscored.
         return pending.select(

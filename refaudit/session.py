@@ -32,21 +32,24 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Session setting that names the folder for written tables.
+OUTPUT_SETTING = "spark.refaudit.output.dir"
+
+
 def workspace(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: the cluster's checkpoint folder.
+    """Folder for tables the jobs write, the same in every session with the same settings.
 
-    It is read from `spark.checkpoint.dir` (or the context's checkpoint
-    folder).  Only when neither is set, as in a local test session, is a fresh
-    temporary folder created and registered as the checkpoint folder.
+    It is `spark.refaudit.output.dir`, or else a folder below
+    `spark.checkpoint.dir`, so a job that is started again finds what it
+    committed before.  A context whose checkpoint folder was set in code uses
+    that one.  With none of them a local session gets a fresh temporary folder; on a
+    cluster, whose executors could not see it, that is an error.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-            "spark.checkpoint.dir", None
-        )
-        if not path:
-            path = tempfile.mkdtemp(prefix="refaudit-")
-        sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir() or path
-    return path.rstrip("/") + "/refaudit"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not shared and not sc.master.startswith("local["):
+            raise RuntimeError(f"set spark.checkpoint.dir (and {OUTPUT_SETTING}) to a folder that all executors share")
+        sc.setCheckpointDir(shared or tempfile.mkdtemp(prefix="refaudit-"))
+    chosen = spark.conf.get(OUTPUT_SETTING, None)
+    return chosen.rstrip("/") if chosen else (shared or sc.getCheckpointDir()).rstrip("/") + "/refaudit"

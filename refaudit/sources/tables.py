@@ -52,13 +52,14 @@ def read_table(
     name: str,
     *,
     missing_ok: bool = False,
-    validate: bool = False,
+    validate: bool = True,
 ) -> DataFrame:
     """One raw table with its declared schema.
 
     missing_ok: a missing file gives the empty declared table instead of an error.
     validate: compare the stored footer schema with the declaration first and
-        raise SchemaMismatch on any difference.
+        raise SchemaMismatch on any difference; without it, a column that the
+        file lacks would silently read as null.
     """
     schema = RAW_SCHEMAS[name]
     path = table_path(data_dir, name)

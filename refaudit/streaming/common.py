@@ -16,8 +16,8 @@ def table_stream(
 ) -> DataFrame:
     """A raw table as a stream of new files.
 
-    By default the table is the file `<data_dir>/<name>.parquet`, selected
-    from its folder by name; with `as_folder`, `data_dir` is a folder whose
+    By default the table is `<data_dir>/<name>.parquet`, a file or a folder of
+    part files; with `as_folder`, `data_dir` is a folder whose
     Parquet files all belong to the table and arrive over time (taken in
     order of arrival, `max_files_per_trigger` per micro-batch).
     """
@@ -26,6 +26,11 @@ def table_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if as_folder:
         return reader.parquet(data_dir)
+    path = f"{data_dir}/{name}.parquet"
+    # Input files tell which of the two it is; a folder's files lie one level deeper.
+    files = spark.read.format("binaryFile").load(path).select("path").limit(1).first()
+    if files is None or not files.path.rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
@@ -59,6 +64,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return rows.where(F.col("v") == max(prior)).drop("v")
 
+    def earlier(self, batch_id: int) -> DataFrame:
+        """Every row written by the batches before `batch_id` (for append-only tables)."""
+        rows = self._all()
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows.where(F.col("v") < batch_id).drop("v")
+
     def latest(self) -> DataFrame:
         return self.before(2**62)
 
@@ -76,6 +86,22 @@ class VersionedTable:
         )
 
 
+ID_SCHEMA = StructType([StructField("id", LongType(), True)])
+
+
+def unseen(rows: DataFrame, seen_max_id, ids: VersionedTable, batch_id: int) -> DataFrame:
+    """The rows of a micro-batch whose id no earlier batch had.
+
+    Ids above the greatest one seen are new.  Smaller ones are looked up among
+    the ids of earlier batches, so a file that arrives late is counted and a
+    repeated row is not.
+    """
+    if seen_max_id is None:
+        return rows
+    low = rows.where(F.col("id") <= F.lit(seen_max_id)).join(ids.earlier(batch_id), "id", "left_anti")
+    return rows.where(F.col("id") > F.lit(seen_max_id)).unionByName(low)
+
+
 def run_to_end(stream: DataFrame, handle, checkpoint: str) -> None:
     """Run `handle(batch_df, batch_id)` over everything available now, then stop.
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from refaudit.operators.cleaning import coerce_columns
 from refaudit.operators.scan import max_before
-from refaudit.streaming.common import VersionedTable, run_to_end
+from refaudit.streaming.common import ID_SCHEMA, VersionedTable, run_to_end, unseen
 
 DAY_SCHEMA = StructType([
     StructField("event_date", DateType(), True),
@@ -63,14 +63,14 @@ def run(spark: SparkSession, stream: DataFrame, root: str, allowance_days: int =
     finished = VersionedTable(spark, f"{root}/finished", DAY_SCHEMA)
     late = VersionedTable(spark, f"{root}/late", LATE_SCHEMA)
     progress = VersionedTable(spark, f"{root}/progress", PROGRESS_SCHEMA)
+    ids = VersionedTable(spark, f"{root}/ids", ID_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = progress.before(batch_id).first()
         seen_id = seen.max_id if seen else None
         seen_time = seen.max_created_at if seen else None
-        rows = coerce_columns(batch).dropDuplicates(["id"])
-        if seen_id is not None:
-            rows = rows.where(F.col("id") > F.lit(seen_id))
+        rows = unseen(coerce_columns(batch).dropDuplicates(["id"]), seen_id, ids, batch_id)
+        ids.write(rows.select("id"), batch_id)
         top_id = rows.agg(F.max("id")).first()[0]
         timed = rows.where(F.col("created_at").isNotNull())
         marked = classify(timed, seen_time, allowance_days).withColumn(

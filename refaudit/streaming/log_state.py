@@ -1,8 +1,8 @@
 """Per-referral running totals over the processing log, restart-safe.
 
-Rows arrive in id order.  The progress table remembers the greatest id
-applied, so a row whose id was already seen (a repeat, or a replay) is
-ignored; repeats inside one micro-batch collapse by id.
+Rows mostly arrive in id order.  The greatest id applied and the ids of every
+batch are kept, so a row whose id was already seen is ignored and one that
+arrives out of order still counts; repeats inside one micro-batch collapse by id.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from refaudit.operators.cleaning import coerce_columns
-from refaudit.streaming.common import VersionedTable, run_to_end
+from refaudit.streaming.common import ID_SCHEMA, VersionedTable, run_to_end, unseen
 
 STATE_SCHEMA = StructType([
     StructField("user_referral_id", StringType(), True),
@@ -23,14 +23,6 @@ STATE_SCHEMA = StructType([
 PROGRESS_SCHEMA = StructType([StructField("max_id", LongType(), True)])
 
 
-def new_rows(batch: DataFrame, seen_max_id) -> DataFrame:
-    """Parsed rows of a micro-batch not seen before: one per id, ids above the high-water mark."""
-    rows = coerce_columns(batch).dropDuplicates(["id"])
-    if seen_max_id is not None:
-        rows = rows.where(F.col("id") > F.lit(seen_max_id))
-    return rows
-
-
 def merge_totals(state: DataFrame, rows: DataFrame) -> DataFrame:
     """Add a micro-batch's per-referral counts to the running state."""
     delta = rows.where(F.col("user_referral_id").isNotNull()).groupBy("user_referral_id").agg(
@@ -50,11 +42,13 @@ def run(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the stream to the end of its input and return the final state with `ever_granted`."""
     state = VersionedTable(spark, f"{root}/state", STATE_SCHEMA)
     progress = VersionedTable(spark, f"{root}/progress", PROGRESS_SCHEMA)
+    ids = VersionedTable(spark, f"{root}/ids", ID_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = progress.before(batch_id).first()
         seen_max = seen.max_id if seen else None
-        rows = new_rows(batch, seen_max).persist()
+        rows = unseen(coerce_columns(batch).dropDuplicates(["id"]), seen_max, ids, batch_id).persist()
+        ids.write(rows.select("id"), batch_id)
         state.write(merge_totals(state.before(batch_id), rows), batch_id)
         top = rows.agg(F.max("id")).first()[0]
         high = max([x for x in (top, seen_max) if x is not None], default=None)

@@ -36,7 +36,7 @@ def test_pending_referrals_are_forecast(spark, small_dir):
     assert all(r.predicted_success == (r.success_probability >= 0.5) for r in got)
     latest = e.groupBy("referral_id").agg(F.max_by("referral_status", version_key()).alias("s"))
     still_pending = {r.referral_id for r in latest.where(F.col("s") == "Menunggu").collect()}
-    assert {r.referral_id for r in got} <= still_pending
+    assert {r.referral_id for r in got} == still_pending
 
 
 def test_grant_alerts_match_a_batch_join(spark, small_dir, scratch):

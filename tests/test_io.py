@@ -71,3 +71,25 @@ def test_declared_schema_and_ingest_isolation(spark, scratch):
     assert (report["user_referral_statuses"].row_count, report["user_referral_statuses"].error) == (1, None)
     assert report["referral_rewards"].row_count is None and report["referral_rewards"].error
     assert report["user_referrals"].error
+
+
+def test_a_missing_column_stops_the_job(spark, small_dir, scratch):
+    import pytest
+
+    from refaudit import jobs
+    from refaudit.sources.tables import SchemaMismatch, read_table
+
+    read_table(spark, small_dir, "user_logs").drop("homeclub").write.parquet(f"{scratch}/user_logs.parquet")
+    with pytest.raises(SchemaMismatch, match="homeclub"):
+        jobs.member_latest_snapshot(spark, scratch)
+
+
+def test_written_tables_of_two_inputs_stay_apart(spark, small_dir, scratch):
+    from refaudit import jobs
+    from refaudit.sources.tables import read_table
+
+    read_table(spark, small_dir, "lead_log").limit(5).write.parquet(f"{scratch}/lead_log.parquet")
+    first = jobs.clean_lead_log(spark, small_dir)
+    rows = first.count()
+    assert jobs.clean_lead_log(spark, scratch).count() <= 5
+    assert first.count() == rows

@@ -154,3 +154,19 @@ def test_null_keys_spread_over_the_shuffle(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_components_of_a_long_chain_settle_in_few_rounds(spark, monkeypatch):
+    """A chain of a thousand nodes whose small ids lie at both ends."""
+    from refaudit.operators import graph
+
+    rounds = []
+    shortcut = graph._shortcut
+    monkeypatch.setattr(graph, "_shortcut", lambda labels: rounds.append(1) or shortcut(labels))
+    order = [i if i % 2 == 0 else 2000 - i for i in range(1000)]
+    order = sorted(order[:500]) + sorted(order[500:], reverse=True)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    found = graph.component_labels(edges).collect()
+    assert len(found) == len(set(order))
+    assert {r.component for r in found} == {min(order)}
+    assert len(rounds) <= 20

@@ -86,3 +86,40 @@ def test_upsert_stream_keeps_newest_versions(spark, small_dir, scratch):
     expected = latest_versions(clean_table(raw, "user_referrals")).select(*STATE_COLUMNS)
     assert rows(got) == rows(expected)
     assert RAW_SCHEMAS["user_referrals"].fieldNames()[0] == "referral_at"
+
+
+def test_rows_that_arrive_later_for_a_committed_day_are_merged(spark, small_dir, scratch):
+    refs = clean_table(read_table(spark, small_dir, "user_referrals"), "user_referrals")
+    early = refs.where(F.crc32("referral_id") % 3 != 0)
+    incremental_merge(early, f"{scratch}/late")
+    final = incremental_merge(refs, f"{scratch}/late")
+    assert rows(final, list(STATE_COLUMNS)) == rows(latest_versions(refs), list(STATE_COLUMNS))
+
+
+def test_nothing_new_rewrites_nothing(spark, small_dir, scratch):
+    refs = clean_table(read_table(spark, small_dir, "user_referrals"), "user_referrals")
+    incremental_merge(refs, f"{scratch}/same")
+    before = sorted(os.listdir(f"{scratch}/same/current"))
+    incremental_merge(refs, f"{scratch}/same")
+    assert sorted(os.listdir(f"{scratch}/same/current")) == before
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "user_referral_logs")
+    raw.repartition(3).write.parquet(f"{scratch}/parts/user_referral_logs.parquet")
+    results = [
+        rows(log_state.run(spark, common.table_stream(spark, folder, "user_referral_logs"), f"{scratch}/{i}"))
+        for i, folder in enumerate((small_dir, f"{scratch}/parts"))
+    ]
+    assert results[0] and results[0] == results[1]
+
+
+def test_log_rows_out_of_id_order_are_counted(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "user_referral_logs")
+    whole = rows(log_state.run(spark, common.table_stream(spark, small_dir, "user_referral_logs"), f"{scratch}/one"))
+    middle = raw.approxQuantile("id", [0.5], 0.0)[0]
+    for part in (raw.where(F.col("id") > middle), raw.where(F.col("id") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        stream = common.table_stream(spark, f"{scratch}/src", "user_referral_logs", 1, as_folder=True)
+        state = log_state.run(spark, stream, f"{scratch}/two")
+    assert rows(state) == whole
