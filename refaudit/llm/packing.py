@@ -25,7 +25,7 @@ from refaudit.llm.common import stored, text_of, text_slices
 from refaudit.llm.tokens import word_tokenizer
 
 #: Queue rows that one window-function task sorts at a time, on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

@@ -51,7 +51,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         ranked = F.transform(spans, lambda s: F.struct(F.array_position(order, s.kind).alias("k"), s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))
         return F.array_join(F.transform(F.sort_array(ranked), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS]
+    def counted(kind):
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(k) for k in personal_data.BASE_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.concat("base", "learned")).alias("spans"),
