@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -51,16 +52,23 @@ class WordTokenizer:
         self.pieces: dict[str, bytes] = {}
 
     def _encode_all(self, tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(code, e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words to the cache."""
-        simple, other = [], []
+        simple, cut, other = [], [], []
         for word in words:
-            # A special token's own text must reach the tokenizer in one part.
-            (simple if _SIMPLE.fullmatch(word) and "<|" not in word else other).append(word)
+            if word.isascii() and word.isalpha():
+                simple.append(word)
+                cut.append((word.lower(),))
+            elif _SIMPLE.fullmatch(word) and "<|" not in word:
+                simple.append(word)
+                cut.append(_PIECE.findall(word.lower()))
+            else:
+                # A special token's own text must reach the tokenizer in one part.
+                other.append(word)
         self.words.update(zip(other, self._encode_all(self.whole, other)))
-        cut = [_PIECE.findall(word.lower()) for word in simple]
         pieces = self.pieces
         new = list({p for parts in cut for p in parts if p not in pieces})
         pieces.update(zip(new, self._encode_all(self.piece, new)))
