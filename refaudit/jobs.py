@@ -23,13 +23,13 @@ from refaudit.operators import cleaning, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
-from refaudit.plans import activity, analytics, audit_run, forecast, incremental
+from refaudit.plans import activity, analytics, audit_run, follow_up, forecast, incremental
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
 from refaudit.sources import csv
 from refaudit.streaming import common as stream_common
 from refaudit.streaming import daily_counts, grant_alerts, log_state, upsert
-from refaudit.sources.tables import ingest_report, read_tables
+from refaudit.sources.tables import ingest_report, read_table, read_tables
 from refaudit.tables import output_path, write_table
 
 CONFIG = AuditConfig()
@@ -417,6 +417,21 @@ def transaction_sharing_clusters(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def stale_pending_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrals still pending more than 30 days after they were made, with club and source."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_statuses", "user_logs")
+    current = versions.latest_versions(c["user_referrals"])
+    return follow_up.stale_pending(current, c["user_referral_statuses"], c["user_logs"], CONFIG)
+
+
+def referrer_churn_after_reward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referrer, whether the membership lapsed within 90 days after a granted reward."""
+    c = _cleaned(spark, data_dir, "user_referrals", "user_referral_logs", "user_logs")
+    deletions = read_table(spark, data_dir, "member_deletions")
+    current = versions.latest_versions(c["user_referrals"])
+    return follow_up.churn_after_reward(current, c["user_referral_logs"], c["user_logs"], deletions, CONFIG)
+
+
 # --- log, leads, members ----------------------------------------------------------
 
 def grant_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -713,3 +713,30 @@ SELECT p.source_category, p.month, count(*) AS leads, count(r.referee_id) AS ref
   count(*) FILTER (WHERE r.referee_id IS NOT NULL AND p.converted) AS referred_converted,
   count(*) FILTER (WHERE coalesce(r.valid_referral, false)) AS valid_referred
 FROM per p LEFT JOIN ref r ON p.lead_id = r.referee_id GROUP BY ALL"""
+
+_MEMBER_CTE = f"member AS ({MEMBER_LATEST_SNAPSHOT_SQL.split(CLEAN_USER_LOGS_CTE)[1].strip()})"
+
+STALE_PENDING_REFERRALS_SQL = f"""WITH {CLEAN_REFERRALS_CTE}, {CLEAN_STATUSES_CTE}, {CLEAN_USER_LOGS_CTE}, {LATEST_STATE_CTE},
+{_MEMBER_CTE},
+label AS (SELECT id, max(description) AS description FROM c_statuses GROUP BY id)
+SELECT referral_id, m.homeclub, referral_source, referrer_id, referee_id, referral_at,
+  (epoch_us(TIMESTAMP '2025-12-09') - epoch_us(referral_at)) // 86400000000 AS days_pending,
+  count(*) OVER (PARTITION BY m.homeclub, referral_source) AS group_referrals
+FROM latest JOIN label ON user_referral_status_id = label.id LEFT JOIN member m ON referrer_id = m.user_id
+WHERE label.description = 'Menunggu' AND referral_at < TIMESTAMP '2025-12-09' - INTERVAL 30 DAY"""
+
+REFERRER_CHURN_AFTER_REWARD_SQL = f"""WITH {CLEAN_REFERRALS_CTE}, {CLEAN_LOGS_CTE}, {CLEAN_USER_LOGS_CTE}, {LATEST_STATE_CTE},
+{_MEMBER_CTE},
+grants AS (
+  SELECT referrer_id, referral_id, created_at FROM c_logs JOIN latest ON user_referral_id = referral_id
+  WHERE is_reward_granted AND created_at IS NOT NULL AND referrer_id IS NOT NULL),
+lapses AS (
+  SELECT user_id, membership_expired_date AS lapse FROM member WHERE membership_expired_date < TIMESTAMP '2025-12-09'
+  UNION ALL
+  SELECT user_id, max({_instant('deleted_at')}) FROM member_deletions
+  WHERE user_id IN (SELECT user_id FROM member WHERE is_deleted) GROUP BY user_id)
+SELECT referrer_id, count(DISTINCT referral_id) AS granted_referrals, min(lapse) AS lapsed_at,
+  CASE WHEN referrer_id IN (SELECT user_id FROM member) THEN min(lapse) IS NOT NULL END AS lapsed_after_reward
+FROM grants LEFT JOIN lapses
+  ON user_id = referrer_id AND lapse > created_at AND lapse <= created_at + INTERVAL 90 DAY
+GROUP BY referrer_id"""

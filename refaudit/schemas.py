@@ -44,6 +44,11 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Tables that only single jobs read, besides the seven of the audit.
+EXTRA_SCHEMAS: dict[str, StructType] = {
+    "member_deletions": _schema(("id", L), ("user_id", S), ("deleted_at", S)),
+}
+
 # Columns holding instant text, per table.
 INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "user_referrals": ("referral_at", "updated_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from refaudit.schemas import RAW_SCHEMAS, TABLES
+from refaudit.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -41,9 +41,13 @@ def _check_columns(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _declared(name: str) -> StructType:
+    return RAW_SCHEMAS[name] if name in RAW_SCHEMAS else EXTRA_SCHEMAS[name]
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """The declared, typed, empty form of a table."""
-    return spark.createDataFrame([], RAW_SCHEMAS[name])
+    return spark.createDataFrame([], _declared(name))
 
 
 def read_table(
@@ -61,7 +65,7 @@ def read_table(
         raise SchemaMismatch on any difference; without it, a column that the
         file lacks would silently read as null.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = _declared(name)
     path = table_path(data_dir, name)
     try:
         if validate:

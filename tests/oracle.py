@@ -6,13 +6,13 @@ import datetime as dt
 
 import duckdb
 
-from refaudit.schemas import TABLES
+from refaudit.schemas import EXTRA_SCHEMAS, TABLES
 
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in (*TABLES, *EXTRA_SCHEMAS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 
