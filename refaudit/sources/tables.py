@@ -23,7 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _check_columns(name: str, stored: StructType, declared: StructType) -> None:
+def check_columns(name: str, stored: StructType, declared: StructType) -> None:
+    """Raise SchemaMismatch unless a table has exactly the declared columns and types."""
     stored_types = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
@@ -69,7 +70,7 @@ def read_table(
     path = table_path(data_dir, name)
     try:
         if validate:
-            _check_columns(name, spark.read.parquet(path).schema, schema)
+            check_columns(name, spark.read.parquet(path).schema, schema)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if missing_ok and "PATH_NOT_FOUND" in str(err):

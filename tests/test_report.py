@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from refaudit.operators.cleaning import clean_tables
-from refaudit.plans.audit_run import run_audit
+from refaudit.plans.audit_run import run_audit, run_csv_audit
 from refaudit.plans.report import MissingReferrals, enriched_referrals, fan_out_report, referral_report
 from refaudit.schemas import RAW_SCHEMAS, TABLES
+from refaudit.sources.csv import NULL_TOKENS, write_csv
+from refaudit.sources.tables import empty_table, read_tables
+from tests.oracle import rows_of
 
 STATUSES = [(1, "Menunggu", "2024-03-07T09:00:00Z"), (2, "Berhasil", "2024-03-07T10:07:00Z"),
             (3, "Tidak Berhasil", "2024-03-07T11:00:00Z")]
@@ -150,3 +154,25 @@ def test_a_failing_profile_leaves_the_others(spark, scratch):
         assert {r.table_name for r in profile.collect()} == {"good"}
     finally:
         spark.conf.set("spark.sql.ansi.enabled", saved)
+
+
+def test_csv_audit_with_untidy_headers_and_a_missing_table(spark, small_dir, scratch):
+    raw = read_tables(spark, small_dir)
+    for name, df in raw.items():
+        if name != "lead_log":
+            untidy = [F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(f" {c.upper().replace('_', ' ')} ") for c in df.columns]
+            write_csv(df.select(*untidy), f"{scratch}/in/{name}.csv")
+
+    def missing_to_null(df):
+        return df.select(*[
+            F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes
+        ])
+
+    expected = {n: missing_to_null(df) for n, df in raw.items()} | {"lead_log": empty_table(spark, "lead_log")}
+    found = run_csv_audit(spark, f"{scratch}/in", f"{scratch}/out")
+    wanted = referral_report(clean_tables(expected))
+    assert found.dtypes == wanted.dtypes
+    assert found.count() > 0
+    assert rows_of(found) == rows_of(wanted)
+    with pytest.raises(MissingReferrals):
+        run_csv_audit(spark, f"{scratch}/none", f"{scratch}/out2")
