@@ -152,17 +152,20 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _compare(key: np.ndarray, side: np.ndarray, bits: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within `limit` bits between rows of equal key, which stand together."""
-    found, step, at = [], 1, np.arange(len(key) - 1)
+    found, held, step, at = [], 0, 1, np.arange(len(key) - 1)
     while len(at):
         at = at[at + step < len(key)]
         at = at[key[at] == key[at + step]]
         near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= limit]
         near = near[(side[near] + side[near + step]) % 3 == 0]
-        found.append(np.stack([near, near + step]))
-        if sum(x.shape[1] for x in found) > 1 << 20:
+        if len(near):
+            found.append(np.stack([near, near + step]))
+            held += len(near)
+        if held > 1 << 20:
             found = [np.stack(spanning_links(*np.concatenate(found, axis=1)))]
+            held = found[0].shape[1]
         step += 1
-    return tuple(np.concatenate(found, axis=1)) if found else (at, at)
+    return tuple(np.concatenate(found, axis=1)) if found else (at[:0], at[:0])
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +178,13 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(side), pa.array(part[rows])], names=["key", "side", "bits"])
 
 
-def _linked(keys: DataFrame, limit: int) -> DataFrame:
+def _linked(keys: DataFrame, limit: int, whole: bool = False) -> DataFrame:
     """Compare the rows (key, side, bits) of each key.
 
     Gives links (a, b) with a null `block`.  Of a key with more than BLOCK rows,
-    only rows of the same block are compared; all its rows then come back too,
-    as (bits, key, side) with their block.
+    only rows of the same block may be compared; all its rows then come back too,
+    as (bits, key, side) with their block.  With `whole`, all rows of every key
+    are compared with each other, however many there are.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +209,16 @@ def _linked(keys: DataFrame, limit: int) -> DataFrame:
             last = held[0][-1]
             if block and held[0][0] != last:
                 end = int(np.searchsorted(held[0], held[0][0], "right"))
-                yield emit([c[:end] for c in held])
-                yield overflow([c[:end] for c in held], block)
+                for at in range(0, end, BLOCK):
+                    part = [c[at : min(at + BLOCK, end)] for c in held]
+                    yield emit(part)
+                    yield overflow(part, block + at // BLOCK)
                 held, block = [c[end:] for c in held], 0
             cut = int(np.searchsorted(held[0], last))
             if cut:
                 yield emit([c[:cut] for c in held])
                 held = [c[cut:] for c in held]
-            while len(held[0]) > BLOCK:
+            while len(held[0]) > BLOCK and not whole:
                 yield emit([c[:BLOCK] for c in held])
                 yield overflow([c[:BLOCK] for c in held], block)
                 held, block = [c[BLOCK:] for c in held], block + 1
@@ -232,14 +238,14 @@ def links(distinct: DataFrame, limit: int) -> DataFrame:
     near, large = found.where("block IS NULL").select("a", "b"), found.where("block IS NOT NULL")
     if large.isEmpty():
         return near
-    # The blocks of a large key meet in pairs, each pair in a cell of its own.
+    # The blocks of a large key meet in pairs, each pair in a cell of its own of at most 2 * BLOCK rows.
     blocks = large.groupBy("b").agg(F.max("block").alias("last"))
     cells = large.join(F.broadcast(blocks) if blocks.count() < 100_000 else blocks, "b").select(
         F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other"), "a", "b", "side", "block"
     ).where("other <> block")
     pair = F.xxhash64("b", F.least("block", "other"), F.greatest("block", "other"))
-    crossed = _linked(cells.select(pair.alias("key"), F.col("side").cast("byte").alias("side"), F.col("a").alias("bits")), limit)
-    return near.unionByName(crossed.where("block IS NULL").select("a", "b"))
+    crossed = _linked(cells.select(pair.alias("key"), F.col("side").cast("byte").alias("side"), F.col("a").alias("bits")), limit, whole=True)
+    return near.unionByName(crossed.select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -83,6 +83,28 @@ def test_links_connect_every_pair_within_four_bits(spark, monkeypatch, block):
     assert got == components(signed, bits, 4)
 
 
+@pytest.mark.parametrize("block", [150, 20])
+def test_links_across_the_blocks_of_one_key(spark, monkeypatch, block):
+    """Many fingerprints share their lowest segment; near ones differ in two bits of each other segment."""
+    monkeypatch.setattr(simhash, "BLOCK", block)
+    rng = np.random.default_rng(12)
+    bits = [int(x) << 22 | 77 for x in rng.integers(0, 1 << 41, 150)]
+    pairs = []
+    for b in bits:
+        flips = [*rng.choice(21, 2, replace=False) + 22, *rng.choice(20, 2, replace=False) + 43]
+        pairs.append((b, b ^ sum(1 << int(f) for f in flips)))
+    rows = spark.createDataFrame([(b,) for b in rng.permutation(np.array(pairs).ravel()).tolist()], "bits long")
+    # Small batches, so that the key goes on over many of them and is dealt out.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        found = {frozenset(r) for r in simhash.links(rows, 4).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == {frozenset(p) for p in pairs}
+
+
 def test_golay_keys_cover_one_bit():
     rng = np.random.default_rng(3)
     words = rng.integers(0, 1 << 22, 500)
