@@ -87,7 +87,7 @@ def _share(sizes: DataFrame, targets: dict[str, float] | None) -> Column:
         share |= {s: float(t) for s, t in targets.items() if t > 0}
         scale = sum(share[s] for s in totals)
         share = {s: v / scale for s, v in share.items()}
-    pairs = [F.lit(x) for s, v in share.items() if s != "" for x in (s, v)]
+    pairs = [F.lit(x) for s, v in share.items() for x in (s, v)]
     return F.create_map(*pairs)[F.col("source")] if pairs else F.lit(1.0)
 
 

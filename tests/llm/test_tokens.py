@@ -48,6 +48,14 @@ def test_windows_keep_the_target_shares(spark, path):
     assert ((full["a"] - full["b"]).abs() <= 2 * 21).all()
 
 
+def test_an_empty_source_is_a_queue_of_its_own(spark, path):
+    rows = [(i, "word " * 5, source) for i, source in enumerate(["", None, "a"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packed = packing.pack(docs, path, length=16, window_sequences=2).toPandas()
+    assert packed.length.sum() == 30 * 6
+    assert set(packed.doc_id) == set(range(30))
+
+
 def test_packing_nothing(no_documents, path):
     assert packing.pack(no_documents, path).count() == 0
 
