@@ -7,7 +7,10 @@ applies them to the documents below a folder, storing every step's result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refaudit.llm import exact_dedup, mixing, packing, quality, simhash, tokens
 from refaudit.llm.common import stored
@@ -20,26 +23,37 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.classify(docs, labels).where("predicted = 1").select(docs.columns)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `docs` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _without(docs: DataFrame, surplus: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """`docs` without the rows that `surplus` finds; rows are told apart by a stored number, as doc_ids may repeat."""
+    row = _unused(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    dropped = surplus(numbered, row).withColumnRenamed("row", row)
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
+
+
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     prepare(spark)
-    dropped = exact_dedup.deduplicate(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, exact_dedup.surplus_copies)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies by SimHash."""
     prepare(spark)
-    dropped = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash.surplus_copies)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics are evened out."""
     prepare(spark)
-    topic = "topic"
-    while topic in docs.columns:
-        topic += "_"
+    topic = _unused(docs, "topic")
     topics = mixing.with_topic(docs, mixing.learn_topics(docs, 8), topic)
     return mixing.mix(topics, ("source", "lang", topic)).where("selected").select(docs.columns)
 

@@ -35,6 +35,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def id_columns(row: str | None = None) -> list[Column]:
+    """The document's id as `doc_id`, and the column named by `row`, if any, as `row`."""
+    return [F.col(c).cast("long").alias(n) for n, c in (("doc_id", "doc_id"), ("row", row)) if c]
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of about `limit` bytes of text; a longer text stands alone."""
     lengths = pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import join_groups, stored, text_of
+from refaudit.llm.common import id_columns, join_groups, stored, text_of
 
 #: Digests per shard of the index, on average; one shard is one row of the index.
 SHARD_KEYS = 32_768
@@ -70,19 +70,19 @@ def _words(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u8").reshape(-1, 4)
 
 
-def digests(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest): SHA-256 of each text's UTF-8 bytes after lower-casing A to Z."""
+def digests(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """(doc_id, digest): SHA-256 of each text's UTF-8 bytes after lower-casing A to Z; also the column `row` if named."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([hashlib.sha256(t.lower()).digest() for t in texts], pa.binary())],
-                names=["doc_id", "digest"],
+                [*batch.columns[:-1], pa.array([hashlib.sha256(t.lower()).digest() for t in texts], pa.binary())],
+                names=[*batch.schema.names[:-1], "digest"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(digest, "doc_id long, digest binary")
+    rows = docs.select(*id_columns(row), text_of().alias("text"))
+    return rows.mapInArrow(digest, f"doc_id long, {'row long, ' if row else ''}digest binary")
 
 
 def groups_of(rows: DataFrame) -> DataFrame:
@@ -142,21 +142,8 @@ def look_up(groups: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def deduplicate(docs: DataFrame, history_share: float = 0.5) -> DataFrame:
-    """One row per document: which document of its group of equal texts stays.
-
-    Documents count as arriving in the order of their ids.  The earlier
-    `history_share` of them (up to an approximate quantile of doc_id) forms the
-    indexed history; the later ones are grouped, looked up in the index, and
-    merged with the group they repeat.  The split changes the work, never the
-    result: texts equal after lower-casing A to Z form one group and its largest
-    doc_id stays.  Null texts equal empty ones; of rows with the same winning
-    doc_id all are marked as kept; a null doc_id never wins over another; an
-    empty table gives no row.
-
-    Columns: doc_id, keep_id, group_size, kept, text_sha256.
-    """
-    rows = stored(digests(docs))
+def _merged_groups(rows: DataFrame, history_share: float) -> DataFrame:
+    """(digest, keep_id, group_size) of all rows: the later ones are looked up in an index of the earlier."""
     cut = rows.agg(F.percentile_approx("doc_id", F.lit(history_share))).first()[0]
     past = F.coalesce(F.col("doc_id") <= F.lit(cut), F.lit(True))
     both = rows.withColumn("past", past).groupBy("digest", "past").agg(
@@ -172,7 +159,39 @@ def deduplicate(docs: DataFrame, history_share: float = 0.5) -> DataFrame:
         (F.col("group_size") + F.coalesce("past_size", F.lit(0))).alias("group_size"),
     ))
     old = both.where("past").drop("past").join(merged.select("digest"), "digest", "left_anti")
-    groups = merged.unionByName(old)
+    return merged.unionByName(old)
+
+
+def surplus_copies(docs: DataFrame, row: str, history_share: float = 0.5) -> DataFrame:
+    """(row): the rows to drop so that exactly one of each group of equal texts stays.
+
+    `row` names an integer column of `docs` that is different in every row.  The
+    row that stays has the largest doc_id of its group, and of several such rows
+    the largest `row`; doc_ids may repeat, with the same text or another.
+    """
+    rows = stored(digests(docs, row))
+    repeated = stored(_merged_groups(rows, history_share).where(F.col("group_size") > 1))
+    copies = join_groups(rows, repeated, "digest", "group_size")
+    staying = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.max("row").alias("row"))
+    return copies.select("row").join(staying.select("row"), "row", "left_anti")
+
+
+def deduplicate(docs: DataFrame, history_share: float = 0.5) -> DataFrame:
+    """One row per document: which document of its group of equal texts stays.
+
+    Documents count as arriving in the order of their ids.  The earlier
+    `history_share` of them (up to an approximate quantile of doc_id) forms the
+    indexed history; the later ones are grouped, looked up in the index, and
+    merged with the group they repeat.  The split changes the work, never the
+    result: texts equal after lower-casing A to Z form one group and its largest
+    doc_id stays.  Null texts equal empty ones; of rows with the same winning
+    doc_id all are marked as kept; a null doc_id never wins over another; an
+    empty table gives no row.
+
+    Columns: doc_id, keep_id, group_size, kept, text_sha256.
+    """
+    rows = stored(digests(docs))
+    groups = _merged_groups(rows, history_share)
     # Only repeated texts need another document's id.
     repeated = stored(groups.where(F.col("group_size") > 1))
     single = groups.where(F.col("group_size") == 1)

@@ -26,10 +26,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import join_groups, stored, text_of
+from refaudit.llm.common import id_columns, join_groups, stored, text_of
 from refaudit.operators.graph import component_labels
 
 #: Bits of the three segments, from the lowest bit up.
@@ -95,17 +95,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(last), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every document as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int, row: str | None = None) -> DataFrame:
+    """(doc_id, bits): the fingerprint of every document as a signed 64-bit integer; also the column `row` if named."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
             bits = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], names=[*batch.schema.names[:-1], "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, bits long")
+    rows = docs.select(*id_columns(row), text_of().alias("text"))
+    return rows.mapInArrow(scan, f"doc_id long, {'row long, ' if row else ''}bits long")
 
 
 def _keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,6 +248,32 @@ def links(distinct: DataFrame, limit: int) -> DataFrame:
     return near.unionByName(crossed.select("a", "b"))
 
 
+def _components(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(bits, size, least): how many rows each fingerprint has, and the least `first` in its component."""
+    groups = stored(rows.groupBy("bits").agg(F.min(first).alias("least"), F.count(F.lit(1)).alias("size")))
+    found = stored(links(groups.select("bits"), max_bits))
+    if found.isEmpty():
+        return groups
+    member = component_labels(found).withColumnRenamed("node", "bits")
+    linked = groups.join(member, "bits")
+    least = linked.groupBy("component").agg(F.min("least").alias("first"))
+    named = linked.join(least, "component").select("bits", "first")
+    return stored(groups.join(named, "bits", "left").select("bits", "size", F.coalesce("first", "least").alias("least")))
+
+
+def surplus_copies(docs: DataFrame, row: str, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """(row): the rows to drop so that exactly one of each component of near copies stays.
+
+    `row` names an integer column of `docs` that is different in every row.  The
+    row that stays has the smallest doc_id of its component, and of several such
+    rows the smallest `row`; doc_ids may repeat, with the same text or another.
+    """
+    rows = stored(fingerprints(docs, shingle_words, row))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = _components(rows, first, max_bits)
+    return join_groups(rows, groups, "bits", "size").where(F.col("row") != F.col("least.row")).select("row")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document with its fingerprint and the component of near copies it belongs to.
 
@@ -261,14 +287,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Columns: doc_id, fingerprint (16 hex digits), component_id.
     """
     rows = stored(fingerprints(docs, shingle_words))
-    groups = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("size")))
-    found = stored(links(groups.select("bits"), max_bits))
-    if not found.isEmpty():
-        member = component_labels(found).withColumnRenamed("node", "bits")
-        linked = groups.join(member, "bits")
-        first = linked.groupBy("component").agg(F.min("least").alias("first"))
-        named = linked.join(first, "component").select("bits", "first")
-        groups = stored(groups.join(named, "bits", "left").select("bits", "size", F.coalesce("first", "least").alias("least")))
+    groups = _components(rows, F.col("doc_id"), max_bits)
     return join_groups(rows, groups, "bits", "size").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id")
     )

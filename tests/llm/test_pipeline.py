@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -14,3 +16,12 @@ def test_stages_keep_columns_and_only_drop(spark):
         docs = kept.checkpoint()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.exact_copies, corpus_pipeline.near_copies])
+def test_one_row_of_each_text_stays_when_ids_repeat(spark, stage):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("kalo", "miren", "tasvu"))
+    rows = [(1, one), (1, one), (2, two), (3, two), (2, three), (3, three), (None, one), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = stage(spark, docs, "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", one, two, three])
