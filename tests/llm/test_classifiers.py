@@ -107,6 +107,26 @@ def test_raking_meets_all_marginals():
     assert (bounded <= 1.25 * cells / cells.sum() + 1e-12).all()
 
 
+def kept_shares(docs, **options):
+    """Each source's expected share of the equally long documents that stay, and the share that stays."""
+    rows = mixing.mix(docs, ("source",), **options).toPandas()
+    kept = rows.groupby("source").probability.sum()
+    return kept / kept.sum(), kept.sum() / len(rows)
+
+
+def test_mix_meets_its_targets(spark):
+    sizes = {"a": 40, "b": 360, "c": 2}
+    rows = [(f"{s}{i}", "kalo miren", None, s) for s, n in sizes.items() for i in range(n)]
+    docs = table(spark, [(i, *r[1:]) for i, r in enumerate(rows)])
+    share, _ = kept_shares(docs.where("source <> 'c'"), targets={"source": {"a": 0.5, "b": 0.5}})
+    assert np.allclose(share, 0.5)
+    share, whole = kept_shares(docs)
+    assert whole >= 0.79
+    # Evened out by one power for all sources, the rare one included.
+    power = np.log(share["b"] / share[["a", "c"]]) / np.log([360 / 40, 360 / 2])
+    assert np.allclose(power, power.iloc[0]) and 0.8 < power.iloc[0] < 0.999
+
+
 def test_mix_is_repeatable_and_whole(odd_documents, no_documents, documents):
     topics = mixing.with_topic(documents, mixing.learn_topics(documents, 4))
     first, again = (mixing.mix(topics).select("doc_id", "selected").toPandas().sort_values("doc_id") for _ in range(2))
