@@ -64,6 +64,10 @@ SENTENCES = (
 _MARK = re.compile(r"\[((?:[^\[\]]|\[[a-z]+\])+)\]\{([a-z_]+)\}")
 _WORD = re.compile(r"\S+")
 _HINT = re.compile(r"[0-9@]|(?i:\bdot\b)")
+_GAP = re.compile(r"\s+")
+#: Words on either side of a hint that are looked at with it; an address has fewer before its first "dot".
+AROUND = 8
+_AHEAD = re.compile(rf"(\S*+)(?:\s++\S++){{0,{AROUND}}}+")
 _KNOWN = frozenset(("at", "dot", "tel", "phone", "call", "fax", "mail", "number", "to"))
 
 # --- exact patterns -----------------------------------------------------------
@@ -214,27 +218,54 @@ def viterbi(rows: list[np.ndarray], weights: np.ndarray, moves: np.ndarray) -> l
     return [p[:n] for p, n in zip(path, size)]
 
 
-def passages(text: str, around: int = 40, longest: int = 200) -> list[list[re.Match]]:
-    """Runs of words around every digit, @ and "dot": outside them there is nothing to find.
+def _context_start(text: str, at: int, least: int) -> int:
+    """Start of the word AROUND words before the one at `at`, or `least` if that comes first."""
+    size = 16 * AROUND
+    while True:
+        start = max(least, at - size)
+        gaps = list(_GAP.finditer(text, start, at))
+        if len(gaps) > AROUND:
+            return gaps[-AROUND - 1].end()
+        if start == least:
+            return least
+        size *= 4
 
-    A run is cut after `longest` words, which bounds the decoder's memory.
+
+def passages(text: str, longest: int = 200, overlap: int = 80) -> Iterator[tuple[list[re.Match], range]]:
+    """Runs of whole words around every digit, @ and "dot": outside them there is nothing to find.
+
+    A run has at most `longest` words, which bounds the decoder's memory; longer
+    passages give several runs that overlap.  With each run comes the range of its
+    words at which its spans may start: half the overlap lies before and behind,
+    so a span belongs to one run, which holds it whole with its surroundings.
     """
     spans: list[list[int]] = []
+    seen = 0
     for m in _HINT.finditer(text):
-        end = min(len(text), m.end() + around)
-        if spans and m.start() - around <= spans[-1][1]:
-            spans[-1][1] = end
+        if m.start() < seen:
+            continue
+        ahead = _AHEAD.match(text, m.start())
+        seen = ahead.end(1)
+        before = spans[-1][1] if spans else 0
+        start = before if m.start() < before else _context_start(text, m.start(), before)
+        if spans and start == before:
+            spans[-1][1] = ahead.end()
         else:
-            spans.append([max(0, m.start() - around), end])
-    runs = []
+            spans.append([start, ahead.end()])
     for start, end in spans:
         words = list(_WORD.finditer(text, start, end))
-        runs += [words[i : i + longest] for i in range(0, len(words), longest)]
-    return runs
-
-
-def _learned_spans(words: list[re.Match], labels: np.ndarray) -> Iterator[tuple[str, int, int]]:
-    """Spans of a labelled run of words that also have the parts their kind needs."""
+        at = 0
+        while True:
+            last = at + longest >= len(words)
+            run = words[at : at + longest]
+            yield run, range(overlap // 2 if at else 0, len(run) if last else longest - overlap // 2)
+            if last:
+                break
+            at += longest - overlap
+
+
+def _learned_spans(words: list[re.Match], labels: np.ndarray, starts: range) -> Iterator[tuple[str, int, int]]:
+    """Spans of a labelled run of words that start in `starts` and have the parts their kind needs."""
     at = 0
     while at < len(words):
         kind, end = LABELS[labels[at]][2:], at + 1
@@ -246,7 +277,7 @@ def _learned_spans(words: list[re.Match], labels: np.ndarray) -> Iterator[tuple[
             stop -= len(text) - len(text.rstrip(".,:;!?"))
             plain = text.lower()
             whole = 7 <= sum(c.isdigit() for c in text) <= 12 and not any(c.isalpha() for c in text) if kind == "local_phone" else re.search(r"\bat\b.*\bdot\b", plain)
-            if whole:
+            if whole and at in starts:
                 yield kind, start, stop
         at = end
 
@@ -268,13 +299,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             for i, text in enumerate(batch.column(1).to_pylist()):
                 base.append(base_spans(text))
                 learned.append([])
-                runs += [(i, words) for words in passages(text) if words]
+                runs += [(i, *run) for run in passages(text)]
             for start in range(0, len(runs), 2_000):
                 part = runs[start : start + 2_000]
-                for (i, words), labels in zip(part, viterbi([features([w[0] for w in ws]) for _, ws in part], *model)):
+                for (i, words, starts), labels in zip(part, viterbi([features([w[0] for w in ws]) for _, ws, _ in part], *model)):
                     if labels.any():
-                        taken = base[i]
-                        learned[i] += [s for s in _learned_spans(words, labels) if all(s[2] <= b or s[1] >= e for _, b, e in taken)]
+                        taken = base[i] + learned[i][-1:]
+                        learned[i] += [s for s in _learned_spans(words, labels, starts) if all(s[2] <= b or s[1] >= e for _, b, e in taken)]
             columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in c], pa.list_(span)) for c in (base, learned)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "base", "learned"])
 

@@ -95,6 +95,16 @@ def test_learned_spans(spark, odd_documents, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_learned_spans_are_whole(spark):
+    # Made-up contact details: a long address, and a directory longer than one run of words.
+    address = "elisabeth.von-hohenstein at mathematics-department dot example dot edu"
+    names = " ".join(f"please call 555 {i:03d} 4567 before noon" for i in range(100, 400))
+    rows = [(1, f"For details write to {address} soon.", None, None), (2, names, None, None)]
+    found = {r.doc_id: r.learned for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    assert [rows[0][1][s.start : s.end] for s in found[1]] == [address]
+    assert [names[s.start : s.end] for s in found[2]] == [f"555 {i:03d} 4567" for i in range(100, 400)]
+
+
 def test_raking_meets_all_marginals():
     rng = np.random.default_rng(9)
     cells = rng.uniform(1, 9, 24)
