@@ -1,5 +1,6 @@
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -55,6 +56,21 @@ def test_licence_notices(documents):
     assert found.probability.between(0.5, 1).all()
 
 
+def test_wrapped_notices_are_confirmed(spark, documents):
+    """Notices over several lines, in plain text and in a source file's comment, and two notices in one paragraph."""
+    grant = textwrap.wrap(licences.NOTICES["MIT"][2], 70)
+    terms = textwrap.wrap(licences.NOTICES["BSD"][0], 70)
+    assert len(grant) > 1 and len(terms) > 1
+    texts = {
+        -1: "A small tool.\n\n" + "\n".join(grant) + "\n\nIt sorts lines.",
+        -2: "/*\r\n * sort.c\r\n *\r\n" + "".join(f" * {line}\r\n" for line in terms) + " */\r\nint main;",
+        -3: "Released under the MIT License.\nLicensed under CC BY 4.0.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = licences.scan_licences(documents.select("doc_id", "text").unionByName(rows)).where("doc_id < 0 AND confirmed")
+    assert sorted((r.doc_id, r.family) for r in found.collect()) == [(-3, "CC"), (-3, "MIT"), (-2, "BSD"), (-1, "MIT")]
+
+
 def test_patterns_find_what_they_describe():
     """The patterns written plainly, over made-up strings of their characters."""
     plain = {
