@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from refaudit.llm import (
     exact_dedup, language, licences, mixing, neighbours, packing, personal_data, quality, simhash, tokens,
 )
+from refaudit.llm.common import stored
 from refaudit.session import prepare
 
 
@@ -83,5 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to be in the evened-out mix of sources, languages and topics, and the draw."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    topics = mixing.learn_topics(docs, 8)
-    return mixing.mix(mixing.with_topic(docs, topics)).select("doc_id", "source", "lang", "topic", "probability", "selected")
+    topics = mixing.with_topic(docs, mixing.learn_topics(docs, 8))
+    # One pass over the texts; the mix needs only what it finds.
+    counted = stored(mixing.with_tokens(topics, tokens.default_tokenizer()).drop("text"))
+    return mixing.mix(counted, tokens="tokens").select("doc_id", "source", "lang", "topic", "probability", "selected")

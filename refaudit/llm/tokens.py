@@ -75,8 +75,8 @@ class WordTokenizer:
         for word, parts in zip(simple, cut):
             self.words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in order, end offset of each text in them)."""
+    def _look_up(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of each distinct word, how many they are, the distinct word at each place, end offset of each text in words)."""
         for held in (self.words, self.pieces):
             if len(held) > CACHE_ENTRIES:
                 held.clear()
@@ -91,15 +91,25 @@ class WordTokenizer:
         if None in found:
             self._learn([word for word, ids in zip(distinct, found) if ids is None])
             found = list(map(self.words.__getitem__, distinct))
-        flat = np.frombuffer(b"".join(found), self.dtype)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        counts = words.value_lengths().to_numpy(zero_copy_only=False)
+        return found, sizes, coded.indices.to_numpy(), np.cumsum(counts)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text."""
+        _, sizes, order, last = self._look_up(texts)
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        return np.diff(ends[last], prepend=0)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in order, end offset of each text in them)."""
+        found, sizes, order, last = self._look_up(texts)
+        flat = np.frombuffer(b"".join(found), self.dtype)
         first = np.cumsum(sizes) - sizes
-        order = coded.indices.to_numpy()
         lengths = sizes[order]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(ends[-1]) + np.repeat(first[order] - ends[:-1], lengths)
-        counts = words.value_lengths().to_numpy(zero_copy_only=False)
-        return flat[at], ends[np.cumsum(counts)]
+        return flat[at], ends[last]
 
 
 @lru_cache(maxsize=2)

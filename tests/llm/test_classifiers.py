@@ -5,7 +5,7 @@ import textwrap
 import numpy as np
 import pytest
 
-from refaudit.llm import language, licences, mixing, personal_data, quality
+from refaudit.llm import language, licences, mixing, personal_data, quality, tokens
 
 from .conftest import table
 
@@ -153,6 +153,17 @@ def test_mix_meets_its_targets(spark):
     assert np.allclose(power, power.iloc[0]) and 0.8 < power.iloc[0] < 0.999
 
 
+def test_mix_weighs_tokens_not_bytes(spark):
+    """Texts of equal size in bytes, one of a single common word and one of digits, which are tokens of their own."""
+    texts = {"a": "international", "b": "1234567890123"}
+    docs = table(spark, [(i, texts[s], None, s) for i, s in enumerate("ab" * 20)])
+    counts = {r.source: r.tokens for r in mixing.with_tokens(docs, tokens.default_tokenizer()).collect()}
+    assert counts == {"a": 2, "b": 14}
+    rows = mixing.mix(docs, ("source",), {"source": {"a": 0.5, "b": 0.5}}).toPandas()
+    chance = rows.groupby("source").probability.first()
+    assert np.isclose(chance["a"] * 2, chance["b"] * 14)
+
+
 def test_mix_is_repeatable_and_whole(odd_documents, no_documents, documents):
     topics = mixing.with_topic(documents, mixing.learn_topics(documents, 4))
     first, again = (mixing.mix(topics).select("doc_id", "selected").toPandas().sort_values("doc_id") for _ in range(2))
