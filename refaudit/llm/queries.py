@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refaudit.llm import (
-    exact_dedup, language, licences, mixing, neighbours, packing, personal_data, quality, simhash, tokens,
+    exact_dedup, language, lexical_search, licences, mixing, neighbours, packing, personal_data, quality, repetition,
+    simhash, tokens, vector_codes,
 )
 from refaudit.llm.common import stored
 from refaudit.session import prepare
@@ -88,3 +89,22 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the texts; the mix needs only what it finds.
     counted = stored(mixing.with_tokens(topics, tokens.default_tokenizer()).drop("text"))
     return mixing.mix(counted, tokens="tokens").select("doc_id", "source", "lang", "topic", "probability", "selected")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-matching documents for the text of every benchmark item."""
+    return lexical_search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is fit for training."""
+    judged = repetition.judge(_read(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "repeated_chars", "longest_repeat",
+    )
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-part code of every embedding, with its error and that of all rows with its label."""
+    return vector_codes.encode(_read(spark, data_dir, "embeddings"))
