@@ -11,11 +11,12 @@ Conventions that every operator of this package follows:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refaudit.session import workspace
 
@@ -53,6 +54,35 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """All batches cut by `text_slices`, so that long texts never meet in one list."""
+    for batch in batches:
+        yield from text_slices(batch, column)
+
+
+def on_texts(run: Callable[[pa.Array], pa.Array], returns: T.DataType | str) -> Callable[[Column], Column]:
+    """A vectorised function of a text column, whose texts reach `run` in bounded parts.
+
+    Only the texts go through Python; all other columns, whatever their names, stay
+    where they are.
+    """
+
+    def whole(texts: pa.Array) -> pa.Array:
+        parts = sliced([pa.RecordBatch.from_arrays([texts], names=["text"])])
+        found = [run(part.column(0)) for part in parts]
+        return pa.concat_arrays(found) if found else run(texts)
+
+    return F.arrow_udf(whole, returns)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `df` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, share: float = 0.001) -> DataFrame:
     """`rows JOIN groups USING (key)` that stays balanced when one group holds most rows.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import id_columns, join_groups, stored, text_of
+from refaudit.llm.common import id_columns, join_groups, sliced, stored, text_of
 
 #: Digests per shard of the index, on average; one shard is one row of the index.
 SHARD_KEYS = 32_768
@@ -74,7 +74,7 @@ def digests(docs: DataFrame, row: str | None = None) -> DataFrame:
     """(doc_id, digest): SHA-256 of each text's UTF-8 bytes after lower-casing A to Z; also the column `row` if named."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([hashlib.sha256(t.lower()).digest() for t in texts], pa.binary())],

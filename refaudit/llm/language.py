@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import text_of
+from refaudit.llm.common import sliced, text_of
 
 #: Bytes of a language's dictionary.
 DICTIONARY_BYTES = 64 << 10
@@ -28,7 +28,8 @@ TRAINING_ROWS = 100
 #: Bytes that are encoded at a time.
 BLOCK_BYTES = 2 << 10
 
-_LETTER = re.compile(r"[^\W\d_]")
+# A character that can be a letter; numbers such as ½ and Ⅷ are not.
+_WORDLY = re.compile(r"[^\W\d_]")
 # Case, digits and ASCII symbols say nothing about the language and would hide known words.
 _SPACES = bytes.maketrans(b"\t\n\r", b"   ")
 _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
@@ -39,6 +40,11 @@ def plain(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(_SPACES, _SYMBOLS)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character of the text is a letter."""
+    return any(m[0].isalpha() for m in _WORDLY.finditer(text))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Rows that are never learned from: crc32 of the id's text leaves two when divided by four."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
@@ -60,7 +66,7 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     chosen = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(ids), "doc_id")
     for row in chosen.orderBy("lang", "rank").select("lang", "text").toLocalIterator():
         texts[row.lang].append(plain(row.text))
-    return {lang: dictionary(held) for lang, held in texts.items() if any(_LETTER.search(t.decode()) for t in held)}
+    return {lang: dictionary(held) for lang, held in texts.items() if any(has_letter(t.decode()) for t in held)}
 
 
 @lru_cache(maxsize=2)
@@ -97,10 +103,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
     held = tuple(dictionaries[n] for n in names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found, scores, accepted = [], [], []
             for text in batch.column(1).to_pylist():
-                if not held or not _LETTER.search(text):
+                if not held or not has_letter(text):
                     found.append("und"), scores.append(0.0), accepted.append(False)
                     continue
                 data = plain(text)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import text_of
+from refaudit.llm.common import sliced, text_of
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: What the random field adds.
@@ -294,7 +294,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             base, learned, runs = [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 base.append(base_spans(text))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refaudit.llm.common import stored, text_of
+from refaudit.llm.common import free_name, on_texts, stored, text_of
 
 STATISTICS = (
     "length", "word_length", "symbols", "upper", "digits", "stops", "distinct",
@@ -64,19 +63,15 @@ def statistics(text: bytes) -> tuple[float, ...]:
     )
 
 
-def with_statistics(docs: DataFrame, name: str) -> DataFrame:
-    """`docs` with its columns unchanged and a struct column `name` of its texts' statistics."""
-    fields = pa.struct([(s, pa.float64()) for s in STATISTICS])
+def measured(text: Column) -> Column:
+    """A struct of the STATISTICS of each text."""
+    fields = [pa.field(s, pa.float64()) for s in STATISTICS]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            rows = np.array([statistics(t or b"") for t in texts], float).reshape(len(texts), len(STATISTICS))
-            column = pa.StructArray.from_arrays([pa.array(c) for c in rows.T], fields=list(fields))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
+    def measure(texts: pa.Array) -> pa.Array:
+        rows = np.array([statistics(t or b"") for t in texts.cast(pa.binary()).to_pylist()], float).reshape(len(texts), len(STATISTICS))
+        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], fields=fields)
 
-    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.StructType([T.StructField(s, T.DoubleType()) for s in STATISTICS]))])
-    return docs.mapInArrow(measure, schema)
+    return on_texts(measure, T.StructType([T.StructField(s, T.DoubleType()) for s in STATISTICS]))(text)
 
 
 @dataclass(frozen=True)
@@ -86,15 +81,15 @@ class Rules:
     intercept: float
     weighted: tuple[tuple[float, tuple[tuple[str, bool, float], ...]], ...]
 
-    def score(self, statistics: str) -> Column:
+    def score(self, statistics: Column) -> Column:
         """Probability of label 1 as a column expression over the statistics struct."""
         terms = [F.when(condition(rule, statistics), w).otherwise(0.0) for w, rule in self.weighted]
         return 1 / (1 + F.exp(-reduce(Column.__add__, terms, F.lit(self.intercept))))
 
 
-def condition(rule: tuple[tuple[str, bool, float], ...], statistics: str) -> Column:
-    """The conjunction of a rule as a column expression."""
-    parts = [F.col(f"`{statistics}`.{s}") > bound if above else F.col(f"`{statistics}`.{s}") <= bound for s, above, bound in rule]
+def condition(rule: tuple[tuple[str, bool, float], ...], statistics: Column) -> Column:
+    """The conjunction of a rule as a column expression over the statistics struct."""
+    parts = [statistics[s] > bound if above else statistics[s] <= bound for s, above, bound in rule]
     return reduce(Column.__and__, parts)
 
 
@@ -111,19 +106,19 @@ def paths(description: str) -> list[tuple[tuple[str, bool, float], ...]]:
     return list(found)
 
 
-def fit(labelled: DataFrame, name: str, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> Rules:
-    """Fit the rules on rows with a statistics struct `name` and a `label` of 0.0 or 1.0."""
+def fit(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> Rules:
+    """Fit the rules on rows with a struct `measured` of statistics and a `label` of 0.0 or 1.0."""
     shares = {r.label: r.n for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(shares) < 2:
         # One class, or no row at all: its smoothed share is the score of every text.
         good, bad = shares.get(1.0, 0) + 1, shares.get(0.0, 0) + 1
         return Rules(math.log(good / bad), ())
-    vector = array_to_vector(F.array(*[F.col(f"`{name}`.{s}") for s in STATISTICS])).alias("features")
+    vector = array_to_vector(F.array(*[F.col("measured")[s] for s in STATISTICS])).alias("features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=17, featureSubsetStrategy="0.5")
     rules = paths(forest.fit(labelled.select(vector, "label")).toDebugString)
     if not rules:
         return Rules(math.log(shares[1.0] / shares[0.0]), ())
-    held = array_to_vector(F.array(*[condition(r, name).cast("double") for r in rules])).alias("features")
+    held = array_to_vector(F.array(*[condition(r, F.col("measured")).cast("double") for r in rules])).alias("features")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False)
     model = lasso.fit(labelled.select(held, "label"))
     weights = model.coefficients.toArray()
@@ -141,21 +136,21 @@ def train(docs: DataFrame, labels: DataFrame) -> Rules:
     # A bounded table of ids, so the texts are filtered where they are read.
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(known), "doc_id")
-    return fit(stored(with_statistics(texts, "measured").select("measured", "label")), "measured")
+    return fit(stored(texts.select(measured(F.col("text")).alias("measured"), "label")))
 
 
-def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """`docs` with `score` (probability of label 1) and `predicted` (1 from `threshold` on) as its last columns.
+def classify(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, score: str = "score", predicted: str = "predicted"
+) -> DataFrame:
+    """`docs` with the columns `score` (probability of label 1) and `predicted` (1 from `threshold` on) at its end.
 
     All other columns return unchanged; columns of those two names are
-    replaced.  Null and empty texts get the score of zero statistics; repeated
-    rows each return; without labels of both kinds every text gets the same
-    score; an empty table gives no row.
+    replaced, so name others to keep them.  Null and empty texts get the score of
+    zero statistics; repeated rows each return; without labels of both kinds every
+    text gets the same score; an empty table gives no row.
     """
     rules = train(docs, labels)
-    kept = docs.drop("score", "predicted")
-    name = "measured"
-    while name in kept.columns:
-        name += "_"
-    scored = with_statistics(kept, name).withColumn("score", rules.score(name)).drop(name)
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    kept = docs.drop(score, predicted)
+    name = free_name(kept, "measured")
+    scored = kept.withColumn(name, measured(text_of())).withColumn(score, rules.score(F.col(f"`{name}`"))).drop(name)
+    return scored.withColumn(predicted, (F.col(f"`{score}`") >= threshold).cast("int"))

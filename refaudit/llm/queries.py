@@ -12,7 +12,7 @@ from refaudit.llm import (
     exact_dedup, language, lexical_search, licences, mixing, neighbours, packing, personal_data, quality, repetition,
     simhash, tokens, vector_codes,
 )
-from refaudit.llm.common import stored
+from refaudit.llm.common import stored, text_of
 from refaudit.session import prepare
 
 
@@ -85,9 +85,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to be in the evened-out mix of sources, languages and topics, and the draw."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    topics = mixing.with_topic(docs, mixing.learn_topics(docs, 8))
+    topic = mixing.topic_of(text_of(), mixing.learn_topics(docs, 8))
+    size = mixing.token_count(text_of(), tokens.default_tokenizer())
     # One pass over the texts; the mix needs only what it finds.
-    counted = stored(mixing.with_tokens(topics, tokens.default_tokenizer()).drop("text"))
+    counted = stored(docs.select("doc_id", "source", "lang", topic.alias("topic"), size.alias("tokens")))
     return mixing.mix(counted, tokens="tokens").select("doc_id", "source", "lang", "topic", "probability", "selected")
 
 

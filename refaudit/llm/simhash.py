@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import id_columns, join_groups, stored, text_of
+from refaudit.llm.common import id_columns, join_groups, sliced, stored, text_of
 from refaudit.operators.graph import component_labels
 
 #: Bits of the three segments, from the lowest bit up.
@@ -99,7 +99,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, row: str | None = None) ->
     """(doc_id, bits): the fingerprint of every document as a signed 64-bit integer; also the column `row` if named."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             bits = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], names=[*batch.schema.names[:-1], "bits"])

@@ -21,7 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Cached words (and as many word pieces) per worker; a full cache starts afresh, which bounds memory.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
+#: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
+ENCODED_WORDS = 10_000
 
 # Characters whose lower case and composed form are single characters, so that
 # Python and the tokenizer agree on them.
@@ -53,7 +55,11 @@ class WordTokenizer:
 
     def _encode_all(self, tokenizer, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(code, e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            array(code, e.ids).tobytes()
+            for at in range(0, len(texts), ENCODED_WORDS)
+            for e in tokenizer.encode_batch_fast(texts[at : at + ENCODED_WORDS], add_special_tokens=False)
+        ]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words to the cache."""

@@ -4,6 +4,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from refaudit.llm import language, licences, mixing, personal_data, quality, tokens
 
@@ -47,6 +48,8 @@ def test_language_of_odd_texts(odd_documents, no_documents, documents):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert language.identify(no_documents, language.learn_dictionaries(no_documents)).count() == 0
     assert {r.lang_pred for r in language.identify(odd_documents, {}).collect()} == {"und"}
+    numbers = table(odd_documents.sparkSession, [(1, "½ ² ① Ⅷ 7", None, None), (2, "½ ª the", None, None)])
+    assert [r.lang_pred == "und" for r in language.identify(numbers, learned).orderBy("doc_id").collect()] == [True, False]
 
 
 def test_licence_notices(documents):
@@ -71,6 +74,41 @@ def test_wrapped_notices_are_confirmed(spark, documents):
     assert sorted((r.doc_id, r.family) for r in found.collect()) == [(-3, "CC"), (-3, "MIT"), (-2, "BSD"), (-1, "MIT")]
 
 
+def test_other_licences_are_unknown_and_other_uses_are_none(spark, documents):
+    texts = {
+        -1: "This tool is licensed under the ISC License", -2: "The software license costs 40 euros a year.",
+        -3: "SPDX-License-Identifier: MIT", -4: "Released under the Sleepycat License.", -5: "# SPDX-License-Identifier: GPL-3.0-only\nimport os",
+        -6: None, -7: "", -8: "Renew your driving license before you ask for permission.", -9: "Licensed under the Apache License, Version 2.0.",
+    }
+    rows = spark.createDataFrame([*texts.items(), (-3, texts[-3])], "doc_id long, text string")
+    both = documents.select("doc_id", "text").unionByName(rows).selectExpr("*", "'x' AS words", "1 AS probability", "2 AS family")
+    found = licences.scan_licences(both).where("doc_id < 0").collect()
+    assert sorted((r.doc_id, r.family, r.confirmed) for r in found) == [
+        (-9, "Apache", True), (-5, "GPL", True), (-4, "unknown", False), (-3, "MIT", True), (-3, "MIT", True), (-1, "unknown", False),
+    ]
+    assert licences.scan_licences(documents.limit(0)).count() == 0
+
+
+def test_template_similarity_equals_a_plain_version(spark):
+    templates = [t for own in licences._templates().values() for t in own]
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.permutation(t.split(" "))) if i % 3 else " ".join(t.split(" ")[i % 4 :]) for i, t in enumerate(templates)]
+    texts += [" ".join(templates), templates[0] + " x" * 30_000]
+
+    def plain(words, template):
+        parts, own = template.split(" "), words.split(" ")
+        size = min(len(parts), 5)
+        runs = {tuple(parts[i : i + size]) for i in range(len(parts) - size + 1)}
+        return len(runs & {tuple(own[i : i + size]) for i in range(len(own))}) / len(runs)
+
+    words = spark.createDataFrame([(t.split(" "),) for t in texts], "words array<string>")
+    shingled = licences.NGram(n=5, inputCol="words", outputCol="shingles").transform(words)
+    found = shingled.select(F.array_join("words", " "), *[licences.similarity("shingles", "words", t) for t in templates]).collect()
+    assert len(found) == len(texts)
+    for own, *shares in found:
+        assert np.allclose(shares, [plain(own, t) for t in templates])
+
+
 def test_patterns_find_what_they_describe():
     """The patterns written plainly, over made-up strings of their characters."""
     plain = {
@@ -157,7 +195,7 @@ def test_mix_weighs_tokens_not_bytes(spark):
     """Texts of equal size in bytes, one of a single common word and one of digits, which are tokens of their own."""
     texts = {"a": "international", "b": "1234567890123"}
     docs = table(spark, [(i, texts[s], None, s) for i, s in enumerate("ab" * 20)])
-    counts = {r.source: r.tokens for r in mixing.with_tokens(docs, tokens.default_tokenizer()).collect()}
+    counts = {r.source: r.tokens for r in docs.select("source", mixing.token_count(F.col("text"), tokens.default_tokenizer()).alias("tokens")).collect()}
     assert counts == {"a": 2, "b": 14}
     rows = mixing.mix(docs, ("source",), {"source": {"a": 0.5, "b": 0.5}}).toPandas()
     chance = rows.groupby("source").probability.first()
@@ -165,10 +203,10 @@ def test_mix_weighs_tokens_not_bytes(spark):
 
 
 def test_mix_is_repeatable_and_whole(odd_documents, no_documents, documents):
-    topics = mixing.with_topic(documents, mixing.learn_topics(documents, 4))
+    topics = documents.withColumn("topic", mixing.topic_of(F.col("text"), mixing.learn_topics(documents, 4)))
     first, again = (mixing.mix(topics).select("doc_id", "selected").toPandas().sort_values("doc_id") for _ in range(2))
     assert len(first) == documents.count() and (first.selected.values == again.selected.values).all()
     assert 0.6 < first.selected.mean() < 1
     odd = mixing.mix(odd_documents, ("source", "lang"), {"source": {"a": 0.5, "b": 0.5}})
     assert odd.count() == odd_documents.count()
-    assert mixing.mix(mixing.with_topic(no_documents, mixing.learn_topics(no_documents, 4))).count() == 0
+    assert mixing.mix(no_documents.withColumn("topic", mixing.topic_of(F.col("text"), mixing.learn_topics(no_documents, 4)))).count() == 0
