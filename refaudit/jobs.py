@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from refaudit import session
 from refaudit.config import SOURCE_LEAD, STATUS_SUCCESS, AuditConfig
+from refaudit.functions.instants import parse_instant
 from refaudit.functions.text import title_case
 from refaudit.functions.zones import is_valid_zone, utc_offset_minutes
-from refaudit.operators import cleaning, lookups, profiling, sketches, versions
+from refaudit.operators import cleaning, drift, lookups, profiling, sketches, versions
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
-from refaudit.plans import activity, analytics, audit_run, follow_up, forecast, incremental
+from refaudit.plans import activity, analytics, audit_run, backfill, bursts, follow_up, forecast, incremental, refresh
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
 from refaudit.sources import csv
 from refaudit.streaming import common as stream_common
 from refaudit.streaming import daily_counts, grant_alerts, log_state, upsert
-from refaudit.sources.tables import ingest_report, read_table, read_tables
+from refaudit.sources.manifest import run_folder
+from refaudit.sources.tables import ingest_report, read_table, read_tables, table_path
 from refaudit.tables import output_path, write_table
 
 CONFIG = AuditConfig()
@@ -293,6 +295,17 @@ def invalid_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.invalid_reasons(_enriched(spark, data_dir))
 
 
+def failed_reward_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rewarded successes are still invalid: each combination of failed conditions."""
+    return analytics.failed_conditions(_enriched(spark, data_dir), CONFIG)
+
+
+def new_membership_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club and month, the new paid memberships that referrals brought and the others."""
+    cleaned = _cleaned(spark, data_dir)
+    return analytics.membership_attribution(cleaned["paid_transactions"], report_plan.referral_report(cleaned, CONFIG))
+
+
 def expiring_active_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Productive referrers whose membership runs out within 30 days after the audit date."""
     cleaned = _cleaned(spark, data_dir)
@@ -322,8 +335,50 @@ def audit_sample_by_verdict(spark: SparkSession, data_dir: str, k: int = 50, see
     )
 
 
+# --- the report over time -------------------------------------------------------
+
+def monthly_audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's counts as they would have stood at the end of every month."""
+    return backfill.monthly_audit(_cleaned(spark, data_dir), CONFIG)
+
+
+def day_first_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrals whose report rows change once day-first dates are read as instants."""
+    raw = _raw(spark, data_dir)
+    before, after = (report_plan.referral_report(cleaning.clean_tables(raw, day_first), CONFIG) for day_first in (False, True))
+    return refresh.verdict_changes(before, after)
+
+
+#: Columns that tell when a row of a growing table was new.
+ARRIVAL_COLUMNS = {
+    "user_referrals": "updated_at", "paid_transactions": "transaction_at", "user_referral_logs": "created_at", "lead_log": "created_at",
+}
+
+
+def report_refresh_changes(spark: SparkSession, data_dir: str, since: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """How the stored report changes by the rows dated `since` or later, judging only referrals they affect."""
+    raw = _raw(spark, data_dir)
+    recent = {t: F.coalesce(parse_instant(c) >= F.lit(since).cast("timestamp"), F.lit(False)) for t, c in ARRIVAL_COLUMNS.items()}
+    root = _resumed_folder(spark, "report_refresh_changes", data_dir, *TABLES)
+    earlier = {t: df.where(~recent[t]) if t in recent else df for t, df in raw.items()}
+    refresh.apply_load(spark, root, f"before {since}", earlier, config=CONFIG)
+    return refresh.apply_load(spark, root, f"since {since}", raw, {t: raw[t].where(r) for t, r in recent.items()}, CONFIG)
+
+
+def column_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column and month of the incoming tables: missing and unseen values, and how far the mix moved."""
+    times = {"user_referrals": "referral_at", "paid_transactions": "transaction_at", "user_referral_logs": "created_at", "lead_log": "created_at"}
+    return drift.tables_drift(_raw(spark, data_dir, *times), times)
+
+
 # --- referrals over time -------------------------------------------------------
 
+def referrer_busiest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's 24 hours with the most referrals."""
+    refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
+    return bursts.busiest_day(versions.latest_versions(refs), CONFIG)
+
+
 def referrer_rank_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Per UTC month, the referrers with the most referral rows, ranked with ties, top ten."""
     refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
@@ -567,38 +622,43 @@ def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, job, digest)
 
 
+def _resumed_folder(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
+    """The folder in which a job goes on where it stopped; a new one once an input file was replaced or removed."""
+    return run_folder(spark, _run_folder(spark, job, data_dir), [table_path(data_dir, t) for t in tables])
+
+
 def referral_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply referral versions day by day into a current-state table, restart-safe."""
     refs = _cleaned(spark, data_dir, "user_referrals")["user_referrals"]
-    return incremental.incremental_merge(refs, _run_folder(spark, "referral_incremental_merge", data_dir))
+    return incremental.incremental_merge(refs, _resumed_folder(spark, "referral_incremental_merge", data_dir, "user_referrals"))
 
 
 def stream_referral_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-referral running totals over the log read as a stream, restart-safe."""
     session.prepare(spark)
     stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
-    return log_state.run(spark, stream, _run_folder(spark, "stream_referral_log_state", data_dir))
+    return log_state.run(spark, stream, _resumed_folder(spark, "stream_referral_log_state", data_dir, "user_referral_logs"))
 
 
 def stream_daily_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log events per UTC day as a stream with a seven-day lateness allowance."""
     session.prepare(spark)
     stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
-    return daily_counts.run(spark, stream, _run_folder(spark, "stream_daily_log_counts", data_dir))
+    return daily_counts.run(spark, stream, _resumed_folder(spark, "stream_daily_log_counts", data_dir, "user_referral_logs"))
 
 
 def stream_referral_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral versions as a stream, merged into a current-state table, restart-safe."""
     session.prepare(spark)
     stream = stream_common.table_stream(spark, data_dir, "user_referrals")
-    return upsert.run(spark, stream, _run_folder(spark, "stream_referral_upsert", data_dir))
+    return upsert.run(spark, stream, _resumed_folder(spark, "stream_referral_upsert", data_dir, "user_referrals"))
 
 
 def stream_grant_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for rewards granted, as log events stream in, to referrals with an invalid verdict."""
     verdicts = grant_alerts.current_verdicts(_enriched(spark, data_dir))
     stream = stream_common.table_stream(spark, data_dir, "user_referral_logs")
-    return grant_alerts.run(spark, stream, verdicts, _run_folder(spark, "stream_grant_alerts", data_dir))
+    return grant_alerts.run(spark, stream, verdicts, _resumed_folder(spark, "stream_grant_alerts", data_dir, *TABLES))
 
 
 # --- learned scores -------------------------------------------------------------------

@@ -740,3 +740,131 @@ SELECT referrer_id, count(DISTINCT referral_id) AS granted_referrals, min(lapse)
 FROM grants LEFT JOIN lapses
   ON user_id = referrer_id AND lapse > created_at AND lapse <= created_at + INTERVAL 90 DAY
 GROUP BY referrer_id"""
+
+
+# --- the report over time ---------------------------------------------------------
+
+# Conditions of a rewarded success in the order of their names.
+_REWARD_CONDITIONS = {
+    "transaction": "transaction_id IS NOT NULL", "paid": "transaction_status = 'PAID'", "new": "transaction_type = 'NEW'",
+    "after_referral": "local_transaction_at > local_referral_at", "same_month": "transaction_month = referral_month",
+    "membership": "referrer_membership_expired >= TIMESTAMP '2025-12-09'", "not_deleted": "NOT referrer_is_deleted",
+    "granted": "referee_reward_granted",
+}
+FAILED_REWARD_CONDITIONS_SQL = f"""WITH {ENRICHED_CTES}
+SELECT concat_ws(',', {', '.join(f"CASE WHEN NOT coalesce({c}, false) THEN '{n}' END" for n, c in _REWARD_CONDITIONS.items())}) AS failed_conditions,
+  count(*) AS referrals, CAST(sum(reward_value) AS BIGINT) AS reward_days
+FROM enriched WHERE referral_status = 'Berhasil' AND reward_value > 0 GROUP BY 1"""
+
+NEW_MEMBERSHIP_ATTRIBUTION_SQL = f"""WITH {ENRICHED_CTES},
+new_members AS (
+  SELECT *, CAST(date_trunc('month', {_local('transaction_at', 'timezone_transaction')}) AS DATE) AS month
+  FROM c_tx WHERE transaction_status = 'PAID' AND transaction_type = 'NEW')
+SELECT transaction_location, month, count(*) AS new_members,
+  count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM enriched WHERE transaction_id IS NOT NULL)) AS referred,
+  count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM enriched WHERE transaction_id IS NOT NULL AND is_business_logic_valid)) AS valid_referred,
+  count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM enriched WHERE transaction_id IS NOT NULL)) / count(*) AS referred_share
+FROM new_members GROUP BY transaction_location, month"""
+
+# Every month's audit computed on its own, from what was known before its date.
+MONTHLY_AUDIT_BACKFILL_SQL = f"""WITH {LOOKUP_CTES},
+months AS (SELECT DISTINCT CAST(date_trunc('month', referral_at) + INTERVAL 1 MONTH AS DATE) AS as_of FROM c_referrals),
+known AS (
+  SELECT * FROM (
+    SELECT as_of, r.*, row_number() OVER (PARTITION BY as_of, referral_id ORDER BY {_VERSION_DESC}) AS rn
+    FROM months JOIN c_referrals r ON referral_at < as_of AND coalesce(updated_at < as_of, true))
+  WHERE rn = 1),
+granted AS (SELECT user_referral_id, min(created_at) AS granted_at FROM c_logs WHERE is_reward_granted GROUP BY 1),
+states AS (
+  SELECT k.as_of, k.referral_id, k.transaction_id, s.referral_status, coalesce(w.reward_value, 0) AS reward, t.transaction_status, t.transaction_type,
+    {_local('t.transaction_at', 't.timezone_transaction')} AS tx, {_local('k.referral_at', 't.timezone_transaction')} AS ref,
+    coalesce(m.expiry, TIMESTAMP '1900-01-01') >= k.as_of AS member, NOT coalesce(m.deleted, true) AS present, coalesce(g.granted_at < k.as_of, false) AS granted
+  FROM known k
+  LEFT JOIN status_l s ON k.user_referral_status_id = s.id
+  LEFT JOIN reward_l w ON k.referral_reward_id = w.id
+  LEFT JOIN c_tx t ON k.transaction_id = t.transaction_id AND t.transaction_at < k.as_of
+  LEFT JOIN member_l m ON k.referrer_id = m.user_id
+  LEFT JOIN granted g ON k.referral_id = g.user_referral_id),
+judged AS (
+  SELECT *, CASE
+    WHEN coalesce(tx < ref, false) THEN false
+    WHEN reward > 0 THEN coalesce(referral_status = 'Berhasil' AND transaction_id IS NOT NULL AND transaction_status = 'PAID' AND transaction_type = 'NEW'
+      AND tx > ref AND date_trunc('month', tx) = date_trunc('month', ref) AND member AND present AND granted, false)
+    ELSE coalesce(referral_status IN ('Menunggu', 'Tidak Berhasil'), false) AND NOT coalesce(transaction_status = 'PAID' AND tx > ref, false)
+    END AS valid
+  FROM states),
+ordered AS (SELECT *, lag(as_of) OVER (ORDER BY as_of) AS earlier FROM months)
+SELECT o.as_of, count(j.referral_id) AS referrals, count(*) FILTER (WHERE j.referral_status = 'Menunggu') AS pending,
+  count(*) FILTER (WHERE j.referral_status = 'Berhasil') AS successful, count(*) FILTER (WHERE j.valid) AS valid,
+  count(*) FILTER (WHERE j.valid <> b.valid) AS verdict_changed
+FROM ordered o LEFT JOIN judged j ON o.as_of = j.as_of LEFT JOIN judged b ON b.as_of = o.earlier AND b.referral_id = j.referral_id
+GROUP BY o.as_of"""
+
+
+def _report_over(views: dict[str, str]) -> str:
+    """The report in which some tables are replaced by a query over the stored ones."""
+    return "(WITH " + ", ".join(f"{t} AS ({q})" for t, q in views.items()) + f", {ENRICHED_CTES} SELECT {REPORT_SELECT} FROM enriched)"
+
+
+def _day_first(c: str) -> str:
+    """Day-first text in ISO 8601; other text unchanged."""
+    day = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
+    time = r" (([01][0-9]|2[0-3]):[0-5][0-9])"
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '{day}') THEN regexp_replace({c}, '{day}', '\\3-\\2-\\1') "
+        f"WHEN regexp_full_match({c}, '{day}{time}') THEN regexp_replace({c}, '{day}{time}', '\\3-\\2-\\1 \\4:00') ELSE {c} END)"
+    )
+
+
+_DAY_FIRST_VIEWS = {
+    t: f"SELECT * REPLACE ({', '.join(f'{_day_first(c)} AS {c}' for c in columns)}) FROM main.{t}"
+    for t, columns in {
+        "user_referrals": ("referral_at", "updated_at"), "user_referral_statuses": ("created_at",), "referral_rewards": ("created_at",),
+        "paid_transactions": ("transaction_at",), "user_logs": ("membership_expired_date",), "user_referral_logs": ("created_at",), "lead_log": ("created_at",),
+    }.items()
+}
+DAY_FIRST_DATE_RECOVERY_SQL = f"""WITH
+a AS (SELECT referral_id, count(*) AS n, count(*) FILTER (WHERE is_business_logic_valid) AS v FROM ({REFERRAL_REPORT_SQL}) GROUP BY 1),
+b AS (SELECT referral_id, count(*) AS n, count(*) FILTER (WHERE is_business_logic_valid) AS v FROM {_report_over(_DAY_FIRST_VIEWS)} GROUP BY 1)
+SELECT referral_id, coalesce(a.n, 0) AS rows_before, coalesce(a.v, 0) AS valid_before, coalesce(b.n, 0) AS rows_after, coalesce(b.v, 0) AS valid_after
+FROM a FULL JOIN b USING (referral_id) WHERE coalesce(a.n, 0) <> coalesce(b.n, 0) OR coalesce(a.v, 0) <> coalesce(b.v, 0)"""
+
+_FIRST_LOAD_VIEWS = {
+    t: f"SELECT * FROM main.{t} WHERE NOT coalesce({_instant(c)} >= TIMESTAMP '2025-12-01', false)"
+    for t, c in {"user_referrals": "updated_at", "paid_transactions": "transaction_at", "user_referral_logs": "created_at", "lead_log": "created_at"}.items()
+}
+REPORT_REFRESH_CHANGES_SQL = f"""WITH first_report AS (SELECT * FROM {_report_over(_FIRST_LOAD_VIEWS)}), second_report AS (SELECT * FROM ({REFERRAL_REPORT_SQL}))
+SELECT 'added' AS change, * FROM (SELECT * FROM second_report EXCEPT ALL SELECT * FROM first_report)
+UNION ALL
+SELECT 'removed' AS change, * FROM (SELECT * FROM first_report EXCEPT ALL SELECT * FROM second_report)"""
+
+
+def _drift(table: str, time: str, column: str) -> str:
+    return f"""SELECT * FROM (
+WITH v AS (SELECT CAST(date_trunc('month', {_instant(time)}) AS DATE) AS month, CAST({column} AS VARCHAR) AS value FROM {table} WHERE {_instant(time)} IS NOT NULL),
+m AS (SELECT month, count(*) AS n, lag(month) OVER (ORDER BY month) AS earlier FROM v GROUP BY month),
+s AS (SELECT month, value, count(*) AS c, count(*) / any_value(n) AS share FROM v JOIN m USING (month) GROUP BY month, value),
+f AS (SELECT value, min(month) AS month FROM v WHERE value IS NOT NULL GROUP BY value)
+SELECT '{table}' AS table_name, '{column}' AS column_name, m.month, m.n AS row_count,
+  coalesce((SELECT sum(share) FROM s WHERE s.month = m.month AND value IS NULL), 0) AS null_share,
+  coalesce((SELECT sum(share) FROM s JOIN f USING (month, value) WHERE s.month = m.month), 0) AS unseen_share,
+  CASE WHEN m.earlier IS NOT NULL THEN (
+    SELECT sum(abs(coalesce(a.share, 0) - coalesce(b.share, 0))) / 2
+    FROM (SELECT * FROM s WHERE s.month = m.month) a FULL JOIN (SELECT * FROM s WHERE s.month = m.earlier) b ON a.value IS NOT DISTINCT FROM b.value) END AS shift
+FROM m)"""
+
+
+COLUMN_DRIFT_BY_MONTH_SQL = "\nUNION ALL\n".join(
+    _drift(t, time, c) for t, time in {
+        "user_referrals": "referral_at", "paid_transactions": "transaction_at", "user_referral_logs": "created_at", "lead_log": "created_at",
+    }.items() for c, _ in _RAW_TYPES[t] if c != time
+)
+
+REFERRER_BUSIEST_DAY_SQL = f"""WITH {CLEAN_REFERRALS_CTE}, {LATEST_STATE_CTE},
+windows AS (
+  SELECT a.referrer_id, a.referral_at AS peak_start, count(*) AS n, count(DISTINCT b.referee_id) AS referees, count(b.referral_reward_id) AS rewarded
+  FROM (SELECT DISTINCT referrer_id, referral_at FROM latest) a
+  JOIN latest b ON a.referrer_id = b.referrer_id AND b.referral_at >= a.referral_at AND b.referral_at < a.referral_at + INTERVAL 24 HOUR
+  GROUP BY 1, 2)
+SELECT referrer_id, peak_start, n AS peak_referrals, referees AS distinct_referees, rewarded
+FROM (SELECT *, row_number() OVER (PARTITION BY referrer_id ORDER BY n DESC, peak_start) AS rn FROM windows) WHERE rn = 1"""

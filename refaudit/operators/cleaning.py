@@ -23,19 +23,21 @@ INSTANT_NAMES = ("created_at", "transaction_at", "referral_at", "updated_at")
 EXPIRY_NAME = "membership_expired_date"
 
 
-def coerce_columns(df: DataFrame) -> DataFrame:
+def coerce_columns(df: DataFrame, day_first: bool = False) -> DataFrame:
     """Parse instants, expiry dates, flags and reward amounts by column name.
 
+    `day_first` accepts day-first dates besides ISO 8601 in every instant column.
+
     Every other column keeps its value, untrimmed and in its case.
     """
     exprs = []
     for name in df.columns:
         c = F.col(name)
         if name in INSTANT_NAMES:
-            c = parse_instant(c)
+            c = parse_instant(c, day_first)
         elif name == EXPIRY_NAME:
             # The UTC wall-clock time without a zone: '2025-12-09' is 2025-12-09 00:00.
-            c = parse_instant(c).cast("timestamp_ntz")
+            c = parse_instant(c, day_first).cast("timestamp_ntz")
         elif name == "reward_value":
             c = first_digits(c)
         elif name == "is_deleted":
@@ -60,18 +62,18 @@ def keep_condition(df: DataFrame, table: str) -> Column:
     return reduce(lambda a, b: a & b, cond) if cond else F.lit(True)
 
 
-def clean_table(df: DataFrame, table: str) -> DataFrame:
+def clean_table(df: DataFrame, table: str, day_first: bool = False) -> DataFrame:
     """Parse, collapse repeated rows, then drop rows by the table's null policy.
 
     `dropDuplicates()` is one hash aggregation over all columns with a
     map-side partial step, so repeats are removed before the shuffle.
     """
-    parsed = coerce_columns(df).dropDuplicates()
+    parsed = coerce_columns(df, day_first).dropDuplicates()
     return parsed.where(keep_condition(parsed, table))
 
 
-def clean_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: clean_table(df, name) for name, df in tables.items()}
+def clean_tables(tables: dict[str, DataFrame], day_first: bool = False) -> dict[str, DataFrame]:
+    return {name: clean_table(df, name, day_first) for name, df in tables.items()}
 
 
 def _null_cells(columns: list[str]) -> Column:

@@ -31,9 +31,11 @@ def _safe(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def rule_columns(config: AuditConfig = AuditConfig()) -> dict[str, Column]:
+def rule_columns(config: AuditConfig = AuditConfig(), as_of: Column | None = None) -> dict[str, Column]:
     """Each rule as a column over an enriched referral row.
 
+    Memberships must last until `as_of`, by default the config's.
+
     Expects reward_value, referral_status, transaction_id, transaction_status,
     transaction_type, local_referral_at, local_transaction_at, referral_month,
     transaction_month, referrer_membership_expired, referrer_is_deleted and
@@ -50,7 +52,7 @@ def rule_columns(config: AuditConfig = AuditConfig()) -> dict[str, Column]:
         "valid_success": rewarded & success & F.col("transaction_id").isNotNull() & paid
         & _safe(F.col("transaction_type") == "NEW") & after
         & _safe(F.col("transaction_month") == F.col("referral_month"))
-        & _safe(F.col("referrer_membership_expired") >= F.lit(config.as_of).cast("timestamp_ntz"))
+        & _safe(F.col("referrer_membership_expired") >= (F.lit(config.as_of) if as_of is None else as_of).cast("timestamp_ntz"))
         & _safe(~F.col("referrer_is_deleted")) & _safe(F.col("referee_reward_granted")),
         "valid_pending_failed": _safe(status.isin(STATUS_PENDING, STATUS_FAILED)) & unrewarded,
         "reward_without_success": rewarded & ~success,
@@ -70,9 +72,9 @@ def verdict(flags: dict[str, Column]) -> Column:
     return (flags["valid_success"] | flags["valid_pending_failed"]) & ~violated
 
 
-def with_rule_flags(df: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+def with_rule_flags(df: DataFrame, config: AuditConfig = AuditConfig(), as_of: Column | None = None) -> DataFrame:
     """Add every rule flag and `is_business_logic_valid` (two projections)."""
-    flags = rule_columns(config)
+    flags = rule_columns(config, as_of)
     kept = [c for c in df.columns if c not in RULE_COLUMNS and c != "is_business_logic_valid"]
     out = df.select(*kept, *[flags[name].alias(name) for name in RULE_COLUMNS])
     named = {n: F.col(n) for n in RULE_COLUMNS}

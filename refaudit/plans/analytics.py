@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refaudit.config import STATUS_SUCCESS, AuditConfig
-from refaudit.functions.zones import is_valid_zone, month_start
+from refaudit.functions.zones import is_valid_zone, local_time, month_start
 from refaudit.operators.rules import VIOLATIONS
 
 
@@ -77,6 +77,45 @@ def club_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
+def failed_conditions(enriched: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+    """Rewarded successes by the combination of reward conditions that they fail.
+
+    The names of the failed conditions are joined by commas in a fixed order; the
+    group without any holds the valid ones.  A condition on a missing value fails.
+    """
+    conditions = {
+        "transaction": F.col("transaction_id").isNotNull(),
+        "paid": F.col("transaction_status") == "PAID",
+        "new": F.col("transaction_type") == "NEW",
+        "after_referral": F.col("local_transaction_at") > F.col("local_referral_at"),
+        "same_month": F.col("transaction_month") == F.col("referral_month"),
+        "membership": F.col("referrer_membership_expired") >= F.lit(config.as_of).cast("timestamp_ntz"),
+        "not_deleted": ~F.col("referrer_is_deleted"),
+        "granted": F.col("referee_reward_granted"),
+    }
+    failed = F.concat_ws(",", *[F.when(~F.coalesce(met, F.lit(False)), F.lit(name)) for name, met in conditions.items()])
+    rewarded = enriched.where((F.col("referral_status") == STATUS_SUCCESS) & (F.col("reward_value") > 0))
+    return rewarded.groupBy(failed.alias("failed_conditions")).agg(
+        F.count(F.lit(1)).alias("referrals"), F.sum("reward_value").cast("long").alias("reward_days")
+    )
+
+
+def membership_attribution(transactions: DataFrame, report: DataFrame) -> DataFrame:
+    """Per club and local month: paid new memberships, and how many of them a referral (a valid one) names.
+
+    A payment counts once, however many referrals name it.  Payments whose zone is
+    invalid have a null month.
+    """
+    named = report.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.bool_or("is_business_logic_valid").alias("valid")
+    )
+    new = transactions.where((F.col("transaction_status") == "PAID") & (F.col("transaction_type") == "NEW"))
+    month = month_start(local_time("transaction_at", "timezone_transaction"))
+    return new.join(named, "transaction_id", "left").groupBy("transaction_location", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("new_members"), F.count("valid").alias("referred"), F.count_if("valid").alias("valid_referred")
+    ).withColumn("referred_share", F.col("referred") / F.col("new_members"))
+
+
 def validation_summary(raw_referrals: DataFrame, report: DataFrame) -> DataFrame:
     """One row: referrals read, kept after cleaning, reported, valid, invalid, rewarded and total reward.
 
