@@ -28,8 +28,9 @@ class AuditConfig:
         referrer names one.
     unknown_referrer_expiry / unknown_referrer_deleted: the strict defaults for
         a referrer with no member snapshot.
-    hot_keys: how many of the heaviest referrer ids are joined through a
-        broadcast instead of a shuffle (see operators.skew).
+    hot_keys: how many of the heaviest referrer ids are spread over many tasks
+        in joins (see operators.skew).
+    hot_referrers: these ids, if they are known; otherwise they are counted first.
     """
 
     as_of: dt.datetime = dt.datetime(2025, 12, 9)
@@ -37,3 +38,9 @@ class AuditConfig:
     unknown_referrer_expiry: dt.datetime = dt.datetime(1900, 1, 1)
     unknown_referrer_deleted: bool = True
     hot_keys: int = 16
+    hot_referrers: tuple[str, ...] | None = None
+
+    @property
+    def hot(self) -> int | tuple[str, ...]:
+        """The heaviest referrer ids, or how many of them to count."""
+        return self.hot_keys if self.hot_referrers is None else self.hot_referrers

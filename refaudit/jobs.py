@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from refaudit.operators import cleaning, drift, lookups, profiling, sketches, ve
 from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.rules import RULE_COLUMNS
+from refaudit.operators.skew import heaviest_keys
 from refaudit.plans import activity, analytics, audit_run, backfill, bursts, follow_up, forecast, incremental, refresh
 from refaudit.plans import report as report_plan
 from refaudit.schemas import RAW_SCHEMAS, TABLES
@@ -47,15 +49,23 @@ def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
     return cleaning.clean_tables(_raw(spark, data_dir, *names))
 
 
+def _report_config(raw: dict[str, DataFrame]) -> AuditConfig:
+    """The settings with the heaviest referrers, counted from that one column of the stored table."""
+    return replace(CONFIG, hot_referrers=heaviest_keys(raw["user_referrals"], "referrer_id", CONFIG.hot_keys))
+
+
 def _clean_one(spark: SparkSession, data_dir: str, name: str, job: str) -> DataFrame:
-    """Clean one table, write it, and write (and log) how many rows each step removed."""
+    """Clean one table, write it, and write (and log) how many rows each step removed.
+
+    The counts are taken while the table is written.
+    """
     raw = _raw(spark, data_dir, name)[name]
-    written = write_table(cleaning.clean_table(raw, name), f"{_run_folder(spark, job, data_dir)}/{name}")
-    counts = write_table(cleaning.cleaning_audit({name: raw}), f"{_run_folder(spark, job, data_dir)}/counts").first()
-    log.info(
-        "%s: %d rows in, %d repeats removed, %d dropped for missing values, %d rows out",
-        name, counts.rows_in, counts.repeats_removed, counts.null_policy_dropped, counts.rows_out,
-    )
+    cleaned, seen = cleaning.clean_counted(raw, name)
+    folder = _run_folder(spark, job, data_dir)
+    written = write_table(cleaned, f"{folder}/{name}")
+    counts = cleaning.removed_counts(seen.get)
+    write_table(spark.createDataFrame([counts]), f"{folder}/counts")
+    log.info("%s: %s", name, ", ".join(f"{k} {v}" for k, v in counts.items()))
     return written
 
 
@@ -136,16 +146,19 @@ def ingest_referral_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cleaned referral: lookups, source category and the rule verdict."""
-    return report_plan.referral_report(_cleaned(spark, data_dir), CONFIG)
+    raw = _raw(spark, data_dir)
+    return report_plan.referral_report(cleaning.clean_tables(raw), _report_config(raw))
 
 
 def referral_report_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with one row per distinct referrer state and logged source."""
-    return report_plan.fan_out_report(_cleaned(spark, data_dir), CONFIG)
+    raw = _raw(spark, data_dir)
+    return report_plan.fan_out_report(cleaning.clean_tables(raw), _report_config(raw))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_plan.enriched_referrals(_cleaned(spark, data_dir), CONFIG)
+    raw = _raw(spark, data_dir)
+    return report_plan.enriched_referrals(cleaning.clean_tables(raw), _report_config(raw))
 
 
 # --- per-row lookups ---------------------------------------------------------
@@ -286,8 +299,9 @@ def club_referral_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts for a validation run."""
     raw = _raw(spark, data_dir)
-    report = report_plan.referral_report(cleaning.clean_tables(raw), CONFIG)
-    return analytics.validation_summary(raw["user_referrals"], report)
+    cleaned = cleaning.clean_tables(raw)
+    report = report_plan.referral_report(cleaned, _report_config(raw))
+    return analytics.validation_summary(raw["user_referrals"], cleaned["user_referrals"], report)
 
 
 def invalid_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

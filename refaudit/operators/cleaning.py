@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -72,6 +72,24 @@ def clean_table(df: DataFrame, table: str, day_first: bool = False) -> DataFrame
     return parsed.where(keep_condition(parsed, table))
 
 
+def clean_counted(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """`clean_table`, and an observation of its row counts that is filled by the first action on it."""
+    parsed = coerce_columns(df)
+    distinct = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    keep = keep_condition(parsed, table)
+    seen = Observation()
+    counted = distinct.observe(
+        seen, F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.count_if(keep).alias("kept")
+    )
+    return counted.where(keep).drop("__copies"), seen
+
+
+def removed_counts(seen: dict[str, int | None]) -> dict[str, int]:
+    """What each step of cleaning removed, from the counts that `clean_counted` observed."""
+    rows, distinct, kept = (seen[c] or 0 for c in ("rows", "distinct_rows", "kept"))
+    return {"rows_in": rows, "repeats_removed": rows - distinct, "null_policy_dropped": distinct - kept, "rows_out": kept}
+
+
 def clean_tables(tables: dict[str, DataFrame], day_first: bool = False) -> dict[str, DataFrame]:
     return {name: clean_table(df, name, day_first) for name, df in tables.items()}
 

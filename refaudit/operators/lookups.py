@@ -90,8 +90,7 @@ def with_referrer(refs: DataFrame, users: DataFrame, config: AuditConfig = Audit
     """Add the referrer's latest expiry, deletion flag and home zone, with strict defaults.
 
     The referrer column is heavily skewed (one member can bring a large share
-    of all referrals), so the join splits the heaviest members off to a
-    broadcast join.
+    of all referrals), so the join spreads the rows of the heaviest members.
     """
     latest = member_latest(users).select(
         F.col("user_id").alias("referrer_id"),
@@ -100,7 +99,7 @@ def with_referrer(refs: DataFrame, users: DataFrame, config: AuditConfig = Audit
         F.col("timezone_homeclub").alias("referrer_timezone"),
         F.lit(True).alias("referrer_found"),
     )
-    out = left_join_split_hot(refs, latest, "referrer_id", config.hot_keys)
+    out = left_join_split_hot(refs, latest, "referrer_id", config.hot)
     return out.select(
         *[c for c in out.columns if c not in ("__expiry", "__deleted", "referrer_found", "referrer_timezone")],
         F.coalesce("referrer_found", F.lit(False)).alias("referrer_found"),

@@ -2,11 +2,10 @@
 
 A referral table can have one member who brings a tenth (or a third) of all
 referrals.  In a shuffle join every row of that member lands in one task.
-`left_join_split_hot` finds the heaviest keys of the large side with one
-partial aggregation and a bounded top-k, joins the rows of those keys through a
-broadcast of the (at most k) matching dimension rows, and shuffles only the
-remaining rows.  Adaptive execution's skew-join splitting stays on as a second
-line of defence.
+`left_join_split_hot` deals the rows of the heaviest keys into parts and copies
+their few matching rows to each part, so that all rows go through one balanced
+shuffle join.  Adaptive execution's skew-join splitting stays on as a second line
+of defence.
 """
 
 from __future__ import annotations
@@ -45,26 +44,32 @@ def left_join_by_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | N
     return probe.join(right, cond, "left").drop("__probe", "__dim_key")
 
 
-def heaviest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
-    """The k most frequent non-null values of `key` (at most k rows, so safe to broadcast)."""
+def heaviest_keys(df: DataFrame, key: str, k: int) -> tuple[str, ...]:
+    """The k most frequent non-null values of `key` as text, counted in a job of its own."""
+    if k <= 0:
+        return ()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.orderBy(F.desc("__rows"), F.asc(key)).limit(k).select(key)
+    return tuple(str(r[0]) for r in counts.orderBy(F.desc("__rows"), F.asc(key)).limit(k).collect())
+
 
+#: Parts that the rows of a heavy key are dealt into.
+PARTS = 64
 
-def left_join_split_hot(fact: DataFrame, dim: DataFrame, key: str, k: int = 16) -> DataFrame:
-    """`fact LEFT JOIN dim USING (key)` where `dim` has at most one row per key.
 
-    The k heaviest keys of `fact` are joined against their (at most k) `dim`
-    rows through a broadcast; every other row goes through the ordinary
-    shuffle join, which the heavy keys no longer unbalance.  Rows with a null
-    key stay on the shuffle side, spread over its partitions, and find no
-    match.
+def left_join_split_hot(fact: DataFrame, dim: DataFrame, key: str, hot: int | tuple[str, ...]) -> DataFrame:
+    """`fact LEFT JOIN dim USING (key)` in one pass over `fact`, with the rows of the `hot` keys spread over many tasks.
+
+    `hot` names these keys, or says how many of the heaviest to count in `fact` first.
+    Rows with a hot key are dealt into PARTS by a hash of the row, and the few `dim` rows
+    of these keys are copied to every part.  Rows with a null key are spread as well
+    and find no match.
     """
-    if k <= 0:
-        return left_join_by_key(fact, dim, key)
-    hot = heaviest_keys(fact, key, k).withColumn("__hot", F.lit(True))
-    tagged = fact.join(F.broadcast(hot), key, "left")
-    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
-    hot_rows = tagged.where(F.col("__hot")).drop("__hot").join(F.broadcast(hot_dim), key, "left")
-    cold_rows = left_join_by_key(tagged.where(F.col("__hot").isNull()).drop("__hot"), dim, key)
-    return hot_rows.unionByName(cold_rows)
+    hot = heaviest_keys(fact, key, hot) if isinstance(hot, int) else hot
+    identity = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    name = F.col(key).cast("string")
+    part = F.when(name.isin(*hot), F.pmod(identity, F.lit(PARTS)).cast("int")).otherwise(0)
+    parts = F.when(name.isin(*hot), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    probe = fact.withColumns({"__probe": spread_nulls(F.col(key), identity), "__part": part})
+    held = dim.where(F.col(key).isNotNull()).select(name.alias("__dim_key"), F.explode(parts).alias("__dim_part"), *[c for c in dim.columns if c != key])
+    match = (F.col("__probe") == F.col("__dim_key")) & (F.col("__part") == F.col("__dim_part"))
+    return probe.join(held, match, "left").drop("__probe", "__part", "__dim_key", "__dim_part")

@@ -116,25 +116,24 @@ def membership_attribution(transactions: DataFrame, report: DataFrame) -> DataFr
     ).withColumn("referred_share", F.col("referred") / F.col("new_members"))
 
 
-def validation_summary(raw_referrals: DataFrame, report: DataFrame) -> DataFrame:
+def validation_summary(raw_referrals: DataFrame, cleaned_referrals: DataFrame, report: DataFrame) -> DataFrame:
     """One row: referrals read, kept after cleaning, reported, valid, invalid, rewarded and total reward.
 
-    Raw rows and report rows are counted in one aggregation over their union,
-    so the result stays a single lazy plan.
+    Each count comes from its own table, so a report with more rows than cleaned
+    referrals shows.  All are counted in one aggregation over their union.
     """
-    raw = raw_referrals.select(
-        F.lit(True).alias("__raw"), F.lit(None).cast("boolean").alias("__valid"),
-        F.lit(None).cast("long").alias("__reward"),
-    )
+    empty = (F.lit(None).cast("boolean").alias("__valid"), F.lit(None).cast("long").alias("__reward"))
     rep = report.select(
-        F.lit(False).alias("__raw"), F.col("is_business_logic_valid").alias("__valid"),
+        F.lit("report").alias("__from"), F.col("is_business_logic_valid").alias("__valid"),
         F.col("reward_value").alias("__reward"),
     )
-    both = raw.unionByName(rep)
-    is_report = ~F.col("__raw")
+    both = raw_referrals.select(F.lit("raw").alias("__from"), *empty).unionByName(
+        cleaned_referrals.select(F.lit("cleaned").alias("__from"), *empty)
+    ).unionByName(rep)
+    is_report = F.col("__from") == "report"
     return both.agg(
-        F.count_if("__raw").alias("raw_referrals"),
-        F.count_if(is_report).alias("cleaned_referrals"),
+        F.count_if(F.col("__from") == "raw").alias("raw_referrals"),
+        F.count_if(F.col("__from") == "cleaned").alias("cleaned_referrals"),
         F.count_if(is_report).alias("report_rows"),
         F.count_if(is_report & F.col("__valid")).alias("valid_rows"),
         F.count_if(is_report & ~F.col("__valid")).alias("invalid_rows"),

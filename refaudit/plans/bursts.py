@@ -32,7 +32,7 @@ def busiest_day(current: DataFrame, config: AuditConfig = AuditConfig(), slice_d
     peaks = opened.groupBy("referrer_id").agg(F.max(F.struct("n", (-F.col("at")).alias("minus"))).alias("peak")).select(
         "referrer_id", (-F.col("peak.minus")).alias("start"), F.col("peak.n").alias("peak_referrals")
     )
-    inside = left_join_split_hot(rows, peaks, "referrer_id", config.hot_keys).where(F.col("at").between(F.col("start"), F.col("start") + F.lit(DAY - 1)))
+    inside = left_join_split_hot(rows, peaks, "referrer_id", config.hot).where(F.col("at").between(F.col("start"), F.col("start") + F.lit(DAY - 1)))
     return inside.groupBy("referrer_id", "start", "peak_referrals").agg(
         F.count_distinct("referee_id").alias("distinct_referees"), F.count("referral_reward_id").alias("rewarded")
     ).select("referrer_id", F.timestamp_micros("start").alias("peak_start"), "peak_referrals", "distinct_referees", "rewarded")

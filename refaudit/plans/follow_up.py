@@ -28,7 +28,7 @@ def stale_pending(
         pending, F.col("user_referral_status_id") == F.col("__status_id"), "left_semi"
     )
     clubs = member_latest(users).select(F.col("user_id").alias("referrer_id"), "homeclub")
-    rows = left_join_split_hot(stale, clubs, "referrer_id", config.hot_keys).select(
+    rows = left_join_split_hot(stale, clubs, "referrer_id", config.hot).select(
         "referral_id", "homeclub", "referral_source", "referrer_id", "referee_id", "referral_at",
         F.floor(age / _DAY_MICROS).cast("long").alias("days_pending"),
     )
@@ -63,7 +63,7 @@ def churn_after_reward(
     )
     referrals = left_join_split_hot(
         current.where(F.col("referrer_id").isNotNull()).select("referral_id", "referrer_id"),
-        lapses, "referrer_id", config.hot_keys,
+        lapses, "referrer_id", config.hot,
     ).withColumnRenamed("referral_id", "user_referral_id")
     grants = logs.where(F.col("is_reward_granted") & F.col("created_at").isNotNull() & F.col("user_referral_id").isNotNull())
     granted = left_join_split_hot(

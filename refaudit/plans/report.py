@@ -17,7 +17,7 @@ from refaudit.operators.lookups import (
     with_status_reward, with_transaction,
 )
 from refaudit.operators.rules import with_rule_flags
-from refaudit.operators.skew import left_join_by_key
+from refaudit.operators.skew import left_join_split_hot
 
 REPORT_COLUMNS = (
     "referral_id", "referrer_id", "referee_id", "referral_at", "referral_status", "transaction_id",
@@ -34,9 +34,8 @@ class MissingReferrals(ValueError):
 def enriched_referrals(cleaned: dict[str, DataFrame], config: AuditConfig = AuditConfig()) -> DataFrame:
     """Cleaned referral rows with every looked-up field, local time and rule flag.
 
-    The referrer join comes first: it splits the heaviest referrers off into
-    a broadcast branch, and joining before the other lookups keeps what lies
-    below that split to the cleaned referral rows alone.
+    Every cleaned referral row is read once; the heaviest referrers are spread over
+    many tasks in the first join.
     """
     df = with_referrer(cleaned["user_referrals"], cleaned["user_logs"], config)
     df = with_log_rollup(df, cleaned["user_referral_logs"])
@@ -81,7 +80,7 @@ def fan_out_report(cleaned: dict[str, DataFrame], config: AuditConfig = AuditCon
         F.col("is_deleted").alias("__deleted"),
         F.col("timezone_homeclub").alias("referrer_timezone"),
     ).distinct()
-    df = left_join_by_key(df, states, "referrer_id")
+    df = left_join_split_hot(df, states, "referrer_id", config.hot)
     df = df.withColumn(
         "referrer_membership_expired",
         F.coalesce("__expiry", F.lit(config.unknown_referrer_expiry).cast("timestamp_ntz")),

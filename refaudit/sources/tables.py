@@ -8,11 +8,14 @@ parquet scan reads only the columns a plan needs.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from refaudit.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS, TABLES
+from refaudit.tables import run_each
 
 
 class SchemaMismatch(ValueError):
@@ -85,7 +88,12 @@ def read_tables(
     *,
     missing_ok: bool = False,
 ) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n, missing_ok=missing_ok) for n in names}
+    # Each check of a stored schema is a small job; side by side they take the time of one.
+    found = run_each({n: partial(read_table, spark, data_dir, n, missing_ok=missing_ok) for n in names})
+    for result in found.values():
+        if isinstance(result, BaseException):
+            raise result
+    return found
 
 
 INGEST_SCHEMA = StructType([

@@ -12,7 +12,9 @@ from refaudit.operators.graph import connected_components
 from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.scan import max_before
 from refaudit.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
-from refaudit.operators.skew import left_join_split_hot
+from refaudit.operators.cleaning import clean_counted, removed_counts
+from refaudit.operators.profiling import PROFILE_SCHEMA, table_preview, write_profiles
+from refaudit.operators.skew import heaviest_keys, left_join_split_hot
 from refaudit.plans.analytics import stratified_sample
 from refaudit.plans.activity import daily_log_volume
 
@@ -170,3 +172,34 @@ def test_components_of_a_long_chain_settle_in_few_rounds(spark, monkeypatch):
     assert len(found) == len(set(order))
     assert {r.component for r in found} == {min(order)}
     assert len(rounds) <= 20
+
+
+def test_hot_keys_are_spread_and_every_row_stays(spark):
+    fact = spark.createDataFrame([(i, "hot" if i % 3 else None if i % 2 else f"k{i % 7}") for i in range(600)], "n long, k string")
+    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k0", 3), (None, 4)], "k string, v long")
+    found = left_join_split_hot(fact, dim, "k", heaviest_keys(fact, "k", 1))
+    assert sorted(map(str, found.collect())) == sorted(map(str, fact.join(dim, "k", "left").select("n", "k", "v").collect()))
+
+
+def test_a_failed_profile_replaces_the_old_one(spark, scratch):
+    good = spark.createDataFrame([(1,), (2,)], "a long")
+    bad = good.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("a"))
+    assert write_profiles(spark, {"t": good, "u": good}, scratch).count() == 2
+    assert [r.table_name for r in write_profiles(spark, {"t": bad, "u": good}, scratch).collect()] == ["u"]
+    assert [r.table_name for r in spark.read.schema(PROFILE_SCHEMA).parquet(f"{scratch}/*").collect()] == ["u"]
+
+
+def test_preview_equals_a_plain_sort(spark):
+    rows = [(i * 37 % 50 or None, None if i % 4 else f"v{i}") for i in range(45)]
+    shown = table_preview(spark.createDataFrame(rows, "a long, b string"), "t").orderBy("row_number").collect()
+    plain = sorted(rows, key=lambda r: tuple((x is not None, x or 0 if i == 0 else x or "") for i, x in enumerate(r)))[:30]
+    assert [r.preview for r in shown] == [" | ".join("—" if x is None else str(x) for x in r) for r in plain]
+    assert [r.row_number for r in shown] == list(range(1, 31)) and {r.rows_left_out for r in shown} == {15}
+
+
+def test_counts_taken_while_cleaning(spark):
+    # The first two rows are equal, and one has neither of its first two values.
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, None, "y"), (2, None, None)]
+    cleaned, seen = clean_counted(spark.createDataFrame(rows, "id long, lead_id string, v string"), "lead_log")
+    assert cleaned.count() == 2
+    assert removed_counts(seen.get) == {"rows_in": 4, "repeats_removed": 1, "null_policy_dropped": 1, "rows_out": 2}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from refaudit import jobs
 from refaudit.operators.cleaning import clean_tables
 from refaudit.plans.audit_run import run_audit, run_csv_audit
 from refaudit.plans.report import MissingReferrals, enriched_referrals, fan_out_report, referral_report
@@ -176,3 +177,8 @@ def test_csv_audit_with_untidy_headers_and_a_missing_table(spark, small_dir, scr
     assert rows_of(found) == rows_of(wanted)
     with pytest.raises(MissingReferrals):
         run_csv_audit(spark, f"{scratch}/none", f"{scratch}/out2")
+
+
+def test_the_report_reads_the_referrals_once(spark, small_dir):
+    plan = jobs.referral_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [referral_at") == 1
