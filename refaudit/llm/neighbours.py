@@ -6,7 +6,8 @@ Vectors that are close share long prefixes.  A search first descends to the
 longest prefixes that the query shares in each tree and measures the distances
 there; these tell how likely a neighbour at that distance shares a prefix of a
 given length in at least one tree.  It then ascends all trees in step, to the
-length at which that chance is high enough, and ranks every vector below it.
+length at which that chance is high enough, and ranks every vector below it.  A
+vector that several trees offer is measured only in the first of them.
 
 The sorted arrays are dealt into blocks by their first bits, so a query visits
 only the blocks that share its prefix.  Large blocks are cut into parts that are
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from refaudit.llm.common import stored
 
 #: Bits of a hash string.
-BITS = 48
+BITS = 31
+#: Trees that a search descends to learn how far its neighbours are.
+DESCENTS = 4
 #: Rows of a block's part, on average.
 PART_ROWS = 20_000
 #: Vectors that the hyperplanes are centred on at most: those with the smallest hash of their id.
@@ -60,8 +63,7 @@ class Forest:
         # Both points lie about `radius` from the centre, which gives the angle between them.
         same = 1 - 2 * math.asin(min(1.0, distance / (2 * radius))) / math.pi
         need = 1 - (1 - wanted) ** (1 / self.trees)
-        return BITS if same >= 1 else int(math.log(need) / math.log(max(same, 1e-9)))
-
+        return BITS if same >= 1 else min(BITS, int(math.log(need) / math.log(max(same, 1e-9))))
 
     def prefix(self, strings: np.ndarray, depth: int) -> np.ndarray:
         return strings >> (BITS - depth)
@@ -73,6 +75,16 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
 
 
+def _strings(table: pa.Table) -> np.ndarray:
+    """The hash strings of all trees, a row for each entry or visit."""
+    return table.column("strings").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(table), -1)
+
+
+def first_met(earlier: np.ndarray, own: np.ndarray, depth: int) -> np.ndarray:
+    """Rows that share no prefix of `depth` bits with the query in any earlier tree."""
+    return np.flatnonzero(~((earlier ^ own) >> (BITS - depth) == 0).any(1))
+
+
 def _closest(distance: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k smallest distances, ties by id."""
     if len(distance) > k:
@@ -94,27 +106,29 @@ class _Blocks:
         return (np.int64(tree) << 12 | block) << 32 | part
 
 
-def _dealt(points: DataFrame, forest: Forest, blocks: _Blocks) -> DataFrame:
-    """The entries (key, string, id, vector) of all trees."""
+def _dealt(points: DataFrame, forest: Forest, blocks: _Blocks, trees: int) -> DataFrame:
+    """The entries (key, strings, id, vector) of the first `trees` trees; `strings` holds those of all trees."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids = batch.column("id").to_numpy()
-            for tree, strings in enumerate(forest.strings(_vectors(batch.column("vector"))).T):
-                block = forest.prefix(strings, blocks.depth)
+            strings = forest.strings(_vectors(batch.column("vector")))
+            held = pa.array(list(strings.astype(np.int32)), pa.list_(pa.int32()))
+            for tree in range(trees):
+                block = forest.prefix(strings[:, tree], blocks.depth)
                 key = blocks.key(tree, block, ids % blocks.parts[tree][block])
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(strings), batch.column("id"), batch.column("vector")], names=["key", "string", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), held, batch.column("id"), batch.column("vector")], names=["key", "strings", "id", "vector"])
 
     kind = points.schema["vector"].dataType.simpleString()
-    return points.select("id", "vector").mapInArrow(enter, f"key long, string long, id long, vector {kind}")
+    return points.select("id", "vector").mapInArrow(enter, f"key long, strings array<int>, id long, vector {kind}")
 
 
 def _asked(queries: DataFrame, forest: Forest, blocks: _Blocks, wanted: float) -> DataFrame:
-    """The visits (key, string, depth, query, vector) of every query.
+    """The visits (key, strings, depth, query, vector) of every query.
 
-    A query with a null `reach` descends: it visits its own block in each tree,
+    A query with a null `reach` descends: it visits its own block in DESCENTS trees,
     with depth -1.  Otherwise it ascends all trees to the prefix length at which
     a neighbour within `reach` is found with the wanted chance.
     """
@@ -128,16 +142,17 @@ def _asked(queries: DataFrame, forest: Forest, blocks: _Blocks, wanted: float) -
             for i, (vector, strings) in enumerate(zip(vectors, forest.strings(vectors))):
                 depth = -1 if reach[i] is None else forest.depth(vector, reach[i], wanted)
                 above = 0 if depth < 0 else max(0, blocks.depth - depth)
-                for tree, string in enumerate(strings):
+                for tree, string in enumerate(strings[: DESCENTS if depth < 0 else None]):
                     first = int(string) >> (BITS - blocks.depth) >> above << above
                     for block in range(first, first + (1 << above)):
                         for part in range(blocks.parts[tree][block]):
-                            out.append((int(blocks.key(tree, block, part)), int(string), depth, i))
-            key, string, depth, at = (pa.array(c, pa.int64()) for c in zip(*out))
-            yield pa.RecordBatch.from_arrays([key, string, depth, batch.column("id").take(at), batch.column("vector").take(at)], names=["key", "string", "depth", "query", "vector"])
+                            out.append((int(blocks.key(tree, block, part)), depth, i))
+            key, depth, at = (pa.array(c, pa.int64()) for c in zip(*out))
+            held = pa.array(list(forest.strings(vectors).astype(np.int32)), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([key, held.take(at), depth, batch.column("id").take(at), batch.column("vector").take(at)], names=["key", "strings", "depth", "query", "vector"])
 
     kind = queries.schema["vector"].dataType.simpleString()
-    return queries.select("id", "vector", "reach").mapInArrow(send, f"key long, string long, depth long, query long, vector {kind}")
+    return queries.select("id", "vector", "reach").mapInArrow(send, f"key long, strings array<int>, depth long, query long, vector {kind}")
 
 
 def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
@@ -146,20 +161,25 @@ def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     def look(held: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if len(held) and len(asked):
-            held = held.sort_by("string")
-            strings, ids, vectors = held.column("string").to_numpy(), held.column("id").to_numpy(), _vectors(held.column("vector"))
-            columns = (asked.column(n).to_pylist() for n in ("query", "string", "depth"))
-            for vector, query, string, depth in zip(_vectors(asked.column("vector")), *columns):
+            tree = asked.column("key")[0].as_py() >> 44
+            every = _strings(held)
+            order = np.argsort(every[:, tree], kind="stable")
+            every, ids, vectors = every[order], held.column("id").to_numpy()[order], _vectors(held.column("vector"))[order]
+            strings = every[:, tree]
+            columns = (asked.column(n).to_pylist() for n in ("query", "depth"))
+            for vector, own, query, depth in zip(_vectors(asked.column("vector")), _strings(asked), *columns):
+                string = int(own[tree])
                 if depth < 0:
                     # The longest prefixes shared with the query stand next to its place.
                     at = int(np.searchsorted(strings, string))
-                    start, end = max(0, at - 2 * k), at + 2 * k
+                    near = np.arange(max(0, at - 2 * k), min(len(strings), at + 2 * k))
                 else:
                     low = string >> (BITS - depth) << (BITS - depth)
                     start, end = np.searchsorted(strings, [low, low + (1 << (BITS - depth))])
-                score = np.sqrt(((vectors[start:end] - vector) ** 2).sum(1))
-                best = _closest(score, ids[start:end], k)
-                found.append((np.full(len(best), query), ids[start:end][best], score[best]))
+                    near = start + first_met(every[start:end, :tree], own[:tree], depth)
+                score = np.sqrt(((vectors[near] - vector) ** 2).sum(1))
+                best = _closest(score, ids[near], k)
+                found.append((np.full(len(best), query), ids[near][best], score[best]))
         query, near, score = (np.concatenate(c) for c in zip(*found)) if found else ([], [], [])
         return pa.table({"query": pa.array(query, pa.int64()), "id": pa.array(near, pa.int64()), "score": pa.array(score, pa.float64())})
 
@@ -168,7 +188,7 @@ def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
 
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    trees: int = 16, wanted: float = 0.96,
+    trees: int = 16, wanted: float = 0.9,
 ) -> DataFrame:
     """The k nearest other vectors of every query row, by Euclidean distance, nearest first.
 
@@ -196,14 +216,13 @@ def nearest(
     sample = _vectors(sample.column("vector"))
     forest = Forest(sample, trees)
     blocks = _Blocks(forest, sample, points.count())
-    entries = _dealt(points, forest, blocks)
     queries = asks.select("id", "vector").dropDuplicates(["id"])
-    descent = _search(entries, _asked(queries.withColumn("reach", F.lit(None).cast("double")), forest, blocks, wanted), k + 1)
+    descent = _search(_dealt(points, forest, blocks, min(trees, DESCENTS)), _asked(queries.withColumn("reach", F.lit(None).cast("double")), forest, blocks, wanted), k + 1)
     # The distance within which each query already knows k others.
     reach = descent.groupBy("query").agg(F.sort_array(F.collect_list("score")).alias("s")).select(
         F.col("query").alias("id"), F.when(F.size("s") > k, F.element_at("s", k + 1)).otherwise(F.lit(float("inf"))).alias("reach")
     )
-    ascent = _search(entries, _asked(queries.join(reach, "id"), forest, blocks, wanted), k + 1)
+    ascent = _search(_dealt(points, forest, blocks, trees), _asked(queries.join(reach, "id"), forest, blocks, wanted), k + 1)
     near = ascent.join(points.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("near"))
     top = Window.partitionBy("query").orderBy("score", "near")
     best = near.withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)

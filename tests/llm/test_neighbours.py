@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from refaudit.llm import neighbours
@@ -39,3 +40,24 @@ def test_few_or_no_vectors(spark):
     found = neighbours.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, r.rank) for r in found] == [(2, 1), (1, 2)]
     assert neighbours.nearest(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.05, 3.0])
+def test_each_pair_is_measured_once_and_less_than_all(spread):
+    """Tight clusters, and vectors that are nearly uniform."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((40, 24))
+    points = centres[rng.integers(0, 40, 3000)] + spread * rng.standard_normal((3000, 24))
+    forest = neighbours.Forest(points, 16)
+    strings = forest.strings(points)
+    seen, recall = 0.0, 0.0
+    for q in range(0, 3000, 100):
+        distance = np.linalg.norm(points - points[q], axis=1)
+        nearest = np.argsort(distance)[1:11]
+        depth = forest.depth(points[q], distance[nearest[-1]], 0.9)
+        offered = [np.flatnonzero((strings[:, t] ^ strings[q, t]) >> (neighbours.BITS - depth) == 0) for t in range(16)]
+        met = [rows[neighbours.first_met(strings[rows, :t], strings[q, :t], depth)] for t, rows in enumerate(offered)]
+        assert sorted(np.concatenate(met)) == sorted(set(np.concatenate(offered)))
+        seen += sum(map(len, met)) / 3000
+        recall += np.isin(nearest, np.concatenate(met)).mean()
+    assert recall / 30 > 0.9 and seen / 30 < (0.2 if spread < 1 else 1)
