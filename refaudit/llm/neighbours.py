@@ -52,9 +52,10 @@ class Forest:
         self.middle = np.median(sample @ self.planes, axis=0)
         self.centre = sample.mean(0)
 
-    def strings(self, vectors: np.ndarray) -> np.ndarray:
-        """Hash string of each vector in each tree, as an integer whose first bit is the highest."""
-        bits = (vectors @ self.planes > self.middle).reshape(len(vectors), self.trees, BITS)
+    def strings(self, vectors: np.ndarray, trees: int | None = None) -> np.ndarray:
+        """Hash string of each vector in each of the first `trees` trees, as an integer whose first bit is the highest."""
+        trees = self.trees if trees is None else trees
+        bits = (vectors @ self.planes[:, : trees * BITS] > self.middle[: trees * BITS]).reshape(len(vectors), trees, BITS)
         return bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
     def depth(self, query: np.ndarray, distance: float, wanted: float) -> int:
@@ -75,11 +76,6 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
 
 
-def _strings(table: pa.Table) -> np.ndarray:
-    """The hash strings of all trees, a row for each entry or visit."""
-    return table.column("strings").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(table), -1)
-
-
 def first_met(earlier: np.ndarray, own: np.ndarray, depth: int) -> np.ndarray:
     """Rows that share no prefix of `depth` bits with the query in any earlier tree."""
     return np.flatnonzero(~((earlier ^ own) >> (BITS - depth) == 0).any(1))
@@ -106,27 +102,25 @@ class _Blocks:
         return (np.int64(tree) << 12 | block) << 32 | part
 
 
-def _dealt(points: DataFrame, forest: Forest, blocks: _Blocks, trees: int) -> DataFrame:
-    """The entries (key, strings, id, vector) of the first `trees` trees; `strings` holds those of all trees."""
+def _dealt(points: DataFrame, forest: Forest, blocks: _Blocks) -> DataFrame:
+    """The entries (key, string, id, vector) of all trees."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids = batch.column("id").to_numpy()
-            strings = forest.strings(_vectors(batch.column("vector")))
-            held = pa.array(list(strings.astype(np.int32)), pa.list_(pa.int32()))
-            for tree in range(trees):
-                block = forest.prefix(strings[:, tree], blocks.depth)
+            for tree, strings in enumerate(forest.strings(_vectors(batch.column("vector"))).T):
+                block = forest.prefix(strings, blocks.depth)
                 key = blocks.key(tree, block, ids % blocks.parts[tree][block])
-                yield pa.RecordBatch.from_arrays([pa.array(key), held, batch.column("id"), batch.column("vector")], names=["key", "strings", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(strings), batch.column("id"), batch.column("vector")], names=["key", "string", "id", "vector"])
 
     kind = points.schema["vector"].dataType.simpleString()
-    return points.select("id", "vector").mapInArrow(enter, f"key long, strings array<int>, id long, vector {kind}")
+    return points.select("id", "vector").mapInArrow(enter, f"key long, string long, id long, vector {kind}")
 
 
 def _asked(queries: DataFrame, forest: Forest, blocks: _Blocks, wanted: float) -> DataFrame:
-    """The visits (key, strings, depth, query, vector) of every query.
+    """The visits (key, string, depth, query, vector) of every query.
 
     A query with a null `reach` descends: it visits its own block in DESCENTS trees,
     with depth -1.  Otherwise it ascends all trees to the prefix length at which
@@ -146,29 +140,27 @@ def _asked(queries: DataFrame, forest: Forest, blocks: _Blocks, wanted: float) -
                     first = int(string) >> (BITS - blocks.depth) >> above << above
                     for block in range(first, first + (1 << above)):
                         for part in range(blocks.parts[tree][block]):
-                            out.append((int(blocks.key(tree, block, part)), depth, i))
-            key, depth, at = (pa.array(c, pa.int64()) for c in zip(*out))
-            held = pa.array(list(forest.strings(vectors).astype(np.int32)), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([key, held.take(at), depth, batch.column("id").take(at), batch.column("vector").take(at)], names=["key", "strings", "depth", "query", "vector"])
+                            out.append((int(blocks.key(tree, block, part)), int(string), depth, i))
+            key, string, depth, at = (pa.array(c, pa.int64()) for c in zip(*out))
+            yield pa.RecordBatch.from_arrays([key, string, depth, batch.column("id").take(at), batch.column("vector").take(at)], names=["key", "string", "depth", "query", "vector"])
 
     kind = queries.schema["vector"].dataType.simpleString()
-    return queries.select("id", "vector", "reach").mapInArrow(send, f"key long, strings array<int>, depth long, query long, vector {kind}")
+    return queries.select("id", "vector", "reach").mapInArrow(send, f"key long, string long, depth long, query long, vector {kind}")
 
 
-def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _search(entries: DataFrame, visits: DataFrame, forest: Forest, k: int) -> DataFrame:
     """(query, id, score): the k nearest of each visited part, repeated over trees."""
 
     def look(held: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if len(held) and len(asked):
-            tree = asked.column("key")[0].as_py() >> 44
-            every = _strings(held)
-            order = np.argsort(every[:, tree], kind="stable")
-            every, ids, vectors = every[order], held.column("id").to_numpy()[order], _vectors(held.column("vector"))[order]
-            strings = every[:, tree]
-            columns = (asked.column(n).to_pylist() for n in ("query", "depth"))
-            for vector, own, query, depth in zip(_vectors(asked.column("vector")), _strings(asked), *columns):
-                string = int(own[tree])
+            held = held.sort_by("string")
+            strings, ids, vectors = held.column("string").to_numpy(), held.column("id").to_numpy(), _vectors(held.column("vector"))
+            # What the trees before this one offer; cheaper to hash again than to shuffle.
+            tree, wanted = asked.column("key")[0].as_py() >> 44, _vectors(asked.column("vector"))
+            earlier, owned = forest.strings(vectors, tree), forest.strings(wanted, tree)
+            columns = (asked.column(n).to_pylist() for n in ("query", "string", "depth"))
+            for vector, own, query, string, depth in zip(wanted, owned, *columns):
                 if depth < 0:
                     # The longest prefixes shared with the query stand next to its place.
                     at = int(np.searchsorted(strings, string))
@@ -176,7 +168,7 @@ def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
                 else:
                     low = string >> (BITS - depth) << (BITS - depth)
                     start, end = np.searchsorted(strings, [low, low + (1 << (BITS - depth))])
-                    near = start + first_met(every[start:end, :tree], own[:tree], depth)
+                    near = start + first_met(earlier[start:end], own, depth)
                 score = np.sqrt(((vectors[near] - vector) ** 2).sum(1))
                 best = _closest(score, ids[near], k)
                 found.append((np.full(len(best), query), ids[near][best], score[best]))
@@ -188,7 +180,7 @@ def _search(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
 
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    trees: int = 16, wanted: float = 0.9,
+    trees: int = 8, wanted: float = 0.96,
 ) -> DataFrame:
     """The k nearest other vectors of every query row, by Euclidean distance, nearest first.
 
@@ -217,12 +209,13 @@ def nearest(
     forest = Forest(sample, trees)
     blocks = _Blocks(forest, sample, points.count())
     queries = asks.select("id", "vector").dropDuplicates(["id"])
-    descent = _search(_dealt(points, forest, blocks, min(trees, DESCENTS)), _asked(queries.withColumn("reach", F.lit(None).cast("double")), forest, blocks, wanted), k + 1)
+    entries = _dealt(points, forest, blocks)
+    descent = _search(entries, _asked(queries.withColumn("reach", F.lit(None).cast("double")), forest, blocks, wanted), forest, k + 1)
     # The distance within which each query already knows k others.
     reach = descent.groupBy("query").agg(F.sort_array(F.collect_list("score")).alias("s")).select(
         F.col("query").alias("id"), F.when(F.size("s") > k, F.element_at("s", k + 1)).otherwise(F.lit(float("inf"))).alias("reach")
     )
-    ascent = _search(_dealt(points, forest, blocks, trees), _asked(queries.join(reach, "id"), forest, blocks, wanted), k + 1)
+    ascent = _search(entries, _asked(queries.join(reach, "id"), forest, blocks, wanted), forest, k + 1)
     near = ascent.join(points.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("near"))
     top = Window.partitionBy("query").orderBy("score", "near")
     best = near.withColumn("n", F.row_number().over(top)).where(F.col("n") <= k + 1)

@@ -48,14 +48,14 @@ def test_each_pair_is_measured_once_and_less_than_all(spread):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 24))
     points = centres[rng.integers(0, 40, 3000)] + spread * rng.standard_normal((3000, 24))
-    forest = neighbours.Forest(points, 16)
+    forest = neighbours.Forest(points, 8)
     strings = forest.strings(points)
     seen, recall = 0.0, 0.0
     for q in range(0, 3000, 100):
         distance = np.linalg.norm(points - points[q], axis=1)
         nearest = np.argsort(distance)[1:11]
-        depth = forest.depth(points[q], distance[nearest[-1]], 0.9)
-        offered = [np.flatnonzero((strings[:, t] ^ strings[q, t]) >> (neighbours.BITS - depth) == 0) for t in range(16)]
+        depth = forest.depth(points[q], distance[nearest[-1]], 0.96)
+        offered = [np.flatnonzero((strings[:, t] ^ strings[q, t]) >> (neighbours.BITS - depth) == 0) for t in range(8)]
         met = [rows[neighbours.first_met(strings[rows, :t], strings[q, :t], depth)] for t, rows in enumerate(offered)]
         assert sorted(np.concatenate(met)) == sorted(set(np.concatenate(offered)))
         seen += sum(map(len, met)) / 3000
