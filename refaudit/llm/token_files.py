@@ -13,14 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import text_of, text_slices
+from refaudit.llm.common import stored, text_of, text_slices
 from refaudit.llm.tokens import word_tokenizer
 
 #: Bytes of a token file that one scan step looks at; a multiple of every id size.
 BLOCK_BYTES = 8 << 20
+#: Blocks that one task scans.
+TASK_BLOCKS = 8
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> int:
@@ -52,36 +55,42 @@ def document_tokens(spark: SparkSession, path: str, id_bytes: int, end_id: int)
     `tokens` counts the ids before the end id, so an empty document has none.
     Ids after the last end id of a file form a last document with `ended`
     false.  An empty file has no document.  A file must hold whole ids, or the
-    scan stops with an error.
+    scan stops with an error.  Files can have any length; their file system must be
+    one that pyarrow opens by its URI (local, HDFS, S3, GCS) from every executor.
 
     Columns: file, document (from 0), first_token, tokens, ended.
     """
     kind = np.dtype(f"<u{id_bytes}")
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length", "content")
+    # Only names and lengths are listed; each task reads the byte ranges of its own blocks.
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select(F.col("path").alias("file"), "length")
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(BLOCK_BYTES).cast("long")))
-    blocks = files.select(F.col("path").alias("file"), "length", "content", start.alias("at")).select(
-        "file", "length", "at", F.expr(f"substring(content, cast(at + 1 AS int), {BLOCK_BYTES})").alias("content")
-    )
+    blocks = files.select("file", "length", start.alias("at"))
+    tasks = max(1, -(-blocks.count() // TASK_BLOCKS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (at, content, length) in enumerate(zip(*(batch.column(n).to_pylist() for n in ("at", "content", "length")))):
+            for file, length, at in zip(*(batch.column(n).to_pylist() for n in ("file", "length", "at"))):
                 if length % id_bytes:
-                    raise ValueError(f"{batch.column('file')[i]} does not hold whole ids")
+                    raise ValueError(f"{file} does not hold whole ids")
+                system, name = FileSystem.from_uri(file)
+                with system.open_input_file(name) as held:
+                    held.seek(at)
+                    ids = np.frombuffer(held.read(BLOCK_BYTES), kind)
                 first = at // id_bytes
-                ends = np.flatnonzero(np.frombuffer(content, kind) == end_id) + first
-                last = at + len(content) == length
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("file").slice(i, 1), pa.array([first]), pa.array([ends.tolist()], pa.list_(pa.int64())), pa.array([length // id_bytes if last else None], pa.int64())],
-                    names=["file", "block", "ends", "size"],
-                )
-
-    found = blocks.mapInArrow(scan, "file string, block long, ends array<long>, size long")
+                last = first + len(ids) == length // id_bytes
+                yield pa.RecordBatch.from_pydict({
+                    "file": [file], "block": [first], "ends": pa.array([np.flatnonzero(ids == end_id) + first], pa.list_(pa.int64())),
+                    "size": pa.array([length // id_bytes if last else None], pa.int64()),
+                })
+
+    found = stored(blocks.repartition(tasks).mapInArrow(scan, "file string, block long, ends array<long>, size long"))
     # What earlier blocks of the file hold: how many documents ended, and where the last of them did.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.withColumn("before", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0))).withColumn(
-        "open", F.coalesce(F.max(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)).over(earlier), F.lit(-1))
+    counts = found.select("file", "block", F.size("ends").alias("n"), F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1).alias("end"))
+    carried = counts.select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.coalesce(F.max("end").over(earlier), F.lit(-1)).alias("open")
     )
+    stitched = found.join(carried, ["file", "block"])
     bounds = F.when(
         F.col("size") > F.coalesce(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1), F.col("open")) + 1,
         F.concat("ends", F.array(F.col("size"))),

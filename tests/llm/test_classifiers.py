@@ -1,3 +1,4 @@
+import itertools
 import os
 import re
 import textwrap
@@ -210,3 +211,54 @@ def test_mix_is_repeatable_and_whole(odd_documents, no_documents, documents):
     odd = mixing.mix(odd_documents, ("source", "lang"), {"source": {"a": 0.5, "b": 0.5}})
     assert odd.count() == odd_documents.count()
     assert mixing.mix(no_documents.withColumn("topic", mixing.topic_of(F.col("text"), mixing.learn_topics(no_documents, 4)))).count() == 0
+
+
+def test_viterbi_equals_trying_all_labels():
+    rng = np.random.default_rng(4)
+    labels = len(personal_data.LABELS)
+    weights, moves = rng.normal(size=(30, labels)), rng.normal(size=(labels, labels))
+    rows = [rng.integers(0, 30, (n, 3)) for n in (1, 2, 4, 3)]
+    for row, path in zip(rows, personal_data.viterbi(rows, weights, moves)):
+        score = weights[row].sum(1)
+        every = itertools.product(range(labels), repeat=len(row))
+        best = max(every, key=lambda p: sum(score[i, x] for i, x in enumerate(p)) + sum(moves[a, b] for a, b in zip(p, p[1:])))
+        assert tuple(path) == best
+
+
+def test_quality_score_equals_its_rules_in_python(spark, documents, labels):
+    """The compiled expression against the weights and rules read one by one."""
+    rules = quality.train(documents, labels)
+    scored = documents.limit(200).select("text", quality.measured(F.coalesce("text", F.lit(""))).alias("m")).select("text", rules.score(F.col("m")).alias("score"))
+    for row in scored.collect():
+        held = dict(zip(quality.STATISTICS, quality.statistics((row.text or "").encode())))
+        total = rules.intercept + sum(w for w, rule in rules.weighted if all((held[s] > bound) == above for s, above, bound in rule))
+        assert np.isclose(row.score, 1 / (1 + np.exp(-total)))
+
+
+def test_language_equals_the_smallest_encoding(documents):
+    learned = language.learn_dictionaries(documents)
+    held = {r.doc_id: r.text for r in documents.limit(60).collect()}
+    for row in language.identify(documents.limit(60), learned).collect():
+        if any(c.isalpha() for c in held[row.doc_id] or ""):
+            data = language.plain(held[row.doc_id])
+            sizes = dict(zip(learned, language.encoded_sizes(data, tuple(learned.values()))))
+            assert row.lang_pred == min(sizes, key=sizes.get)
+        else:
+            assert row.lang_pred == "und"
+
+
+def test_mix_probabilities_equal_a_plain_fit(spark):
+    """Two dimensions raked by hand from the documents' own counts."""
+    rng = np.random.default_rng(1)
+    rows = [(i, "kalo", "en" if rng.random() < 0.7 else "de", "a" if rng.random() < 0.4 else "b") for i in range(400)]
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.5, "de": 0.5}}
+    found = mixing.mix(table(spark, rows), ("source", "lang"), targets).toPandas()
+    share = found.groupby(["source", "lang"]).size() / len(found)
+    weight = share.copy()
+    for _ in range(200):
+        for level in ("source", "lang"):
+            weight = weight * 0.5 / weight.groupby(level=level).transform("sum")
+    chance = weight / share
+    want = chance / chance.max()
+    got = found.groupby(["source", "lang"]).probability.first()
+    assert np.allclose(got[want.index], want)

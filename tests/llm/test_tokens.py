@@ -1,5 +1,8 @@
 import os
+import zlib
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -33,8 +36,17 @@ def test_packing_places_every_token_once(odd_documents, path):
     assert ((position + rows.length).values[:-1] == position.values[1:]).all()
     assert (rows.offset + rows.length).max() <= 64
     words = tokens.WordTokenizer(path)
-    want = sum(len(words.whole.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in odd_documents.collect())
-    assert rows.length.sum() == want
+    # Each piece is the stated run of its document's ids.
+    held = {}
+    for r in odd_documents.collect():
+        held.setdefault(r.doc_id, []).append([*words.whole.encode(r.text or "", add_special_tokens=False).ids, 2])
+    for r in rows.itertuples():
+        ids = next(i for i in held[r.doc_id] if len(i) == r.doc_tokens)
+        piece = np.array(ids[r.start : r.start + r.length], "<u4")
+        assert len(piece) == r.length and zlib.crc32(piece.tobytes()) == r.ids_crc32
+    assert rows.length.sum() == sum(len(i) for own in held.values() for i in own)
+    covered = Counter((r.doc_id, i) for r in rows.itertuples() for i in range(r.start, r.start + r.length))
+    assert covered == Counter((doc, i) for doc, own in held.items() for ids in own for i in range(len(ids)))
     assert set(rows.doc_id) == {r.doc_id for r in odd_documents.collect()}
 
 
@@ -72,9 +84,22 @@ def test_token_files_round_trip(odd_documents, path, scratch, monkeypatch):
 
 
 def test_token_file_without_last_end(spark, scratch):
-    import numpy as np
-
     with open(f"{scratch}/one.bin", "wb") as f:
         f.write(np.array([5, 6, 9, 9, 7], "<u2").tobytes())
     found = token_files.document_tokens(spark, scratch, 2, 9).orderBy("document").collect()
     assert [(r.first_token, r.tokens, r.ended) for r in found] == [(0, 2, True), (3, 0, True), (4, 1, False)]
+
+
+def test_documents_that_run_over_many_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 8)
+    monkeypatch.setattr(token_files, "TASK_BLOCKS", 2)
+    rng = np.random.default_rng(3)
+    want = []
+    for name in "abc":
+        ids = rng.choice([5, 6, 7, 8, 9], 300, p=[0.3, 0.3, 0.2, 0.15, 0.05]).astype("<u4")
+        ids.tofile(f"{scratch}/{name}.bin")
+        ends = np.flatnonzero(np.append(ids, 9) == 9)
+        starts = [0, *(ends[:-1] + 1)]
+        want += [(name, i, a, b - a, b < 300) for i, (a, b) in enumerate(zip(starts, ends)) if a < 300]
+    found = token_files.document_tokens(spark, scratch, 4, 9).collect()
+    assert sorted((r.file[-5], r.document, r.first_token, r.tokens, r.ended) for r in found) == want
