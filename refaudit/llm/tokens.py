@@ -21,9 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Cached words (and as many word pieces) per worker; a full cache starts afresh, which bounds memory.
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 600_000
 #: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
-ENCODED_WORDS = 10_000
+ENCODED_WORDS = 50_000
 
 # Characters whose lower case and composed form are single characters, so that
 # Python and the tokenizer agree on them.
