@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Cached words (and as many word pieces) per worker; a full cache starts afresh, which bounds memory.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_200_000
 #: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
 ENCODED_WORDS = 50_000
 
