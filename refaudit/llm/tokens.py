@@ -14,13 +14,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Cached words (and as many word pieces) per worker; a full cache starts afresh, which bounds memory.
+#: Cached words (and as many word pieces) per worker.
 CACHE_ENTRIES = 600_000
 #: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
 ENCODED_WORDS = 50_000
@@ -32,6 +33,34 @@ _SIMPLE = re.compile(r"[!-~À-ÖØ-öø-įı-ž]+")
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
+class RecentIds:
+    """Ids of the words that were used last, at most about CACHE_ENTRIES of them.
+
+    Words are held in two generations.  When the new one has half of all entries,
+    it becomes the old one, whose words are forgotten unless they were used since.
+    """
+
+    def __init__(self):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def age(self) -> None:
+        """Forget the old generation once the new one is full."""
+        if len(self.new) > CACHE_ENTRIES // 2:
+            self.new, self.old = {}, self.new
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of `words`, all missing in the new generation, that the old one lacks too; the others move to the new one."""
+        old, unknown = self.old, []
+        for word in words:
+            ids = old.get(word)
+            if ids is None:
+                unknown.append(word)
+            else:
+                self.new[word] = ids
+        return unknown
+
+
 class WordTokenizer:
     """Ids from a `tokenizers` file whose vocabulary drops white space.
 
@@ -50,8 +79,8 @@ class WordTokenizer:
         self.piece.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         #: Smallest unsigned type that holds every id.
         self.dtype = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = RecentIds()
+        self.pieces = RecentIds()
 
     def _encode_all(self, tokenizer, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
@@ -65,27 +94,23 @@ class WordTokenizer:
         """Add the ids of new words to the cache."""
         simple, cut, other = [], [], []
         for word in words:
-            if word.isascii() and word.isalpha():
-                simple.append(word)
-                cut.append((word.lower(),))
-            elif _SIMPLE.fullmatch(word) and "<|" not in word:
+            if _SIMPLE.fullmatch(word) and "<|" not in word:
                 simple.append(word)
-                cut.append(_PIECE.findall(word.lower()))
+                cut.append((word.lower(),) if word.isalpha() else _PIECE.findall(word.lower()))
             else:
                 # A special token's own text must reach the tokenizer in one part.
                 other.append(word)
-        self.words.update(zip(other, self._encode_all(self.whole, other)))
-        pieces = self.pieces
-        new = list({p for parts in cut for p in parts if p not in pieces})
+        self.words.new.update(zip(other, self._encode_all(self.whole, other)))
+        pieces = self.pieces.new
+        new = self.pieces.unknown({p for parts in cut for p in parts if p not in pieces})
         pieces.update(zip(new, self._encode_all(self.piece, new)))
         for word, parts in zip(simple, cut):
-            self.words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
+            self.words.new[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
 
     def _look_up(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """(ids of each distinct word, how many they are, the distinct word at each place, end offset of each text in words)."""
-        for held in (self.words, self.pieces):
-            if len(held) > CACHE_ENTRIES:
-                held.clear()
+        self.words.age()
+        self.pieces.age()
         texts = texts.fill_null("")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             # The vocabulary is lower case; only a special token's text could tell the difference.
@@ -93,10 +118,10 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.words.get, distinct))
+        found = list(map(self.words.new.get, distinct))
         if None in found:
-            self._learn([word for word, ids in zip(distinct, found) if ids is None])
-            found = list(map(self.words.__getitem__, distinct))
+            self._learn(self.words.unknown([word for word, ids in zip(distinct, found) if ids is None]))
+            found = list(map(self.words.new.__getitem__, distinct))
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         counts = words.value_lengths().to_numpy(zero_copy_only=False)
         return found, sizes, coded.indices.to_numpy(), np.cumsum(counts)

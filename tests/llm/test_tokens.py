@@ -28,6 +28,16 @@ def test_ids_equal_the_tokenizer(path):
             start = end
 
 
+def test_forgotten_words_are_learned_again(path, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_ENTRIES", 4)
+    words = tokens.WordTokenizer(path)
+    for text in ("one two three,", "two four five", "one, two six seven", "eight nine two", "one three, 漢字 two"):
+        ids, _ = words.encode(pa.array([text]))
+        assert ids.tolist() == words.whole.encode(text, add_special_tokens=False).ids
+        assert words.count(pa.array([text])).tolist() == [len(ids)]
+    assert len(words.words.new) + len(words.words.old) < 12
+
+
 def test_packing_places_every_token_once(odd_documents, path):
     rows = packing.pack(odd_documents, path, length=64, window_sequences=4).toPandas()
     rows = rows.sort_values(["sequence_id", "offset"])
