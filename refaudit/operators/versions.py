@@ -48,14 +48,12 @@ def latest_versions(refs: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(current: DataFrame, incoming: DataFrame, keys: tuple[str, ...] = ("referral_id",)) -> DataFrame:
-    """Upsert `incoming` versions into `current` state rows (both with STATE_COLUMNS plus the order columns).
+def winning_versions(rows: DataFrame, keys: tuple[str, ...] = ("referral_id",)) -> DataFrame:
+    """The row of each group of `keys` that wins by the version order, with all its columns.
 
-    A stored row is replaced only by a version that wins by the version
-    order, so merging the same rows twice changes nothing and the order of
-    merges does not matter.  `keys` are the columns a row is merged by.
+    The winners of several parts, put together and judged again, are the winners of
+    the whole, so parts may come in any order and more than once.
     """
-    rows = current.unionByName(incoming)
     rest = [c for c in rows.columns if c not in keys]
     payload = F.struct(version_key().alias("k"), *[F.col(c) for c in rest])
     best = rows.groupBy(*keys).agg(F.max(payload).alias("__best"))

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType
 
-from refaudit.operators.versions import STATE_COLUMNS, latest_versions, merge_versions
+from refaudit.operators.versions import STATE_COLUMNS, latest_versions, winning_versions
 from refaudit.tables import write_table
 
 UNDATED = "undated"
@@ -91,7 +91,7 @@ def apply_batches(
 
     def apply(group: list[str]) -> None:
         batch = staged.where(F.col("day").isin(*group))
-        winners = merge_versions(batch.limit(0), batch, keys=("day", "referral_id"))
+        winners = winning_versions(batch, keys=("day", "referral_id"))
         # The same input goes to the same folder again; other input never replaces it.
         name = f"{group[0]}-{hashlib.sha1(' '.join(held[d] for d in group).encode()).hexdigest()[:12]}"
         winners.write.mode("overwrite").parquet(f"{root}/batches/{name}")

@@ -16,6 +16,10 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # The state of streams lies on disk, and a micro-batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Long texts would otherwise reach Python ten thousand at a time.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }

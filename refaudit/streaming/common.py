@@ -102,15 +102,16 @@ def unseen(rows: DataFrame, seen_max_id, ids: VersionedTable, batch_id: int) ->
     return rows.where(F.col("id") > F.lit(seen_max_id)).unionByName(low)
 
 
-def run_to_end(stream: DataFrame, handle, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handle, checkpoint: str, mode: str = "append") -> None:
     """Run `handle(batch_df, batch_id)` over everything available now, then stop.
 
     The checkpoint holds the source offsets and the committed batches, so a
     later run (or a restart after a failure) starts after the last committed
-    micro-batch.
+    micro-batch.  With `mode` "update", a batch of an aggregated stream holds the
+    groups that changed.
     """
     query = (
-        stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -4,11 +4,15 @@ The current verdict of a referral is the verdict of its latest version in
 the batch report.  Each micro-batch of the processing log keeps the rows that
 grant a reward, joins them to the current verdicts (the heaviest referral ids
 through a broadcast, the rest through a shuffle join) and appends an alert
-for every grant whose referral is invalid or unknown to the report.
+for every grant whose referral is invalid or unknown to the report.  The
+verdicts are computed once per run, when the first micro-batch needs them.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +23,7 @@ from refaudit.operators.cleaning import coerce_columns
 from refaudit.operators.skew import left_join_split_hot
 from refaudit.operators.versions import version_key
 from refaudit.streaming.common import VersionedTable, run_to_end
+from refaudit.tables import write_table
 
 ALERT_SCHEMA = StructType([
     StructField("log_id", LongType(), True),
@@ -58,11 +63,15 @@ def run(spark: SparkSession, stream: DataFrame, verdicts: DataFrame, root: str)
     """Run the stream to the end of its input and return every alert raised."""
     alerts = VersionedTable(spark, f"{root}/alerts", ALERT_SCHEMA)
 
+    @cache
+    def stored_verdicts() -> DataFrame:
+        return write_table(verdicts, f"{root}/verdicts-{uuid.uuid4().hex}")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         grants = coerce_columns(batch).where(
             F.col("is_reward_granted") & F.col("user_referral_id").isNotNull()
         ).dropDuplicates(["id"])
-        alerts.write(alerts_for(grants, verdicts), batch_id)
+        alerts.write(alerts_for(grants, stored_verdicts()), batch_id)
 
     run_to_end(stream, handle, f"{root}/checkpoint")
     return alerts.history().dropDuplicates(["log_id"])

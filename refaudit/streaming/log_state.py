@@ -1,63 +1,42 @@
 """Per-referral running totals over the processing log, restart-safe.
 
-Rows mostly arrive in id order.  The greatest id applied and the ids of every
-batch are kept, so a row whose id was already seen is ignored and one that
-arrives out of order still counts; repeats inside one micro-batch collapse by id.
+Spark's state store holds the ids already applied and the totals per referral,
+so a micro-batch costs what its own rows cost: a row whose id was seen before is
+ignored, however late it comes, and only the referrals that the batch touches are
+written.  Totals never fall, so a referral's present totals are the greatest ones
+written for it, and a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from refaudit.operators.cleaning import coerce_columns
-from refaudit.streaming.common import ID_SCHEMA, VersionedTable, run_to_end, unseen
+from refaudit.streaming.common import VersionedTable, run_to_end
 
-STATE_SCHEMA = StructType([
+TOTALS_SCHEMA = StructType([
     StructField("user_referral_id", StringType(), True),
     StructField("log_rows", LongType(), True),
     StructField("granted_rows", LongType(), True),
     StructField("last_created_at", TimestampType(), True),
 ])
-PROGRESS_SCHEMA = StructType([StructField("max_id", LongType(), True)])
 
 
-def merge_totals(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add a micro-batch's per-referral counts to the running state."""
-    delta = rows.where(F.col("user_referral_id").isNotNull()).groupBy("user_referral_id").agg(
-        F.count(F.lit(1)).alias("d_rows"), F.count_if("is_reward_granted").alias("d_granted"),
-        F.max("created_at").alias("d_last"),
-    )
-    both = state.join(delta, "user_referral_id", "full")
-    return both.select(
-        "user_referral_id",
-        (F.coalesce("log_rows", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).alias("log_rows"),
-        (F.coalesce("granted_rows", F.lit(0)) + F.coalesce("d_granted", F.lit(0))).alias("granted_rows"),
-        F.greatest("last_created_at", "d_last").alias("last_created_at"),
+def running_totals(log_rows: DataFrame) -> DataFrame:
+    """Totals per referral over a log, read as a table or as a stream; each id counts once."""
+    rows = coerce_columns(log_rows).dropDuplicates(["id"]).where(F.col("user_referral_id").isNotNull())
+    return rows.groupBy("user_referral_id").agg(
+        F.count(F.lit(1)).alias("log_rows"), F.count_if("is_reward_granted").alias("granted_rows"),
+        F.max("created_at").alias("last_created_at"),
     )
 
 
 def run(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the stream to the end of its input and return the final state with `ever_granted`."""
-    state = VersionedTable(spark, f"{root}/state", STATE_SCHEMA)
-    progress = VersionedTable(spark, f"{root}/progress", PROGRESS_SCHEMA)
-    ids = VersionedTable(spark, f"{root}/ids", ID_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = progress.before(batch_id).first()
-        seen_max = seen.max_id if seen else None
-        rows = unseen(coerce_columns(batch).dropDuplicates(["id"]), seen_max, ids, batch_id).persist()
-        ids.write(rows.select("id"), batch_id)
-        state.write(merge_totals(state.before(batch_id), rows), batch_id)
-        top = rows.agg(F.max("id")).first()[0]
-        high = max([x for x in (top, seen_max) if x is not None], default=None)
-        progress.write(spark.createDataFrame([(high,)], PROGRESS_SCHEMA), batch_id)
-        rows.unpersist()
-
-    run_to_end(stream, handle, f"{root}/checkpoint")
-    final = state.latest()
-    return final.select(
-        "user_referral_id", "log_rows", "granted_rows", "last_created_at",
-        (F.col("granted_rows") > 0).cast(BooleanType()).alias("ever_granted"),
-    )
+    changes = VersionedTable(spark, f"{root}/totals", TOTALS_SCHEMA)
+    run_to_end(running_totals(stream), changes.write, f"{root}/totals-checkpoint", "update")
+    greatest = [F.max(c).alias(c) for c in TOTALS_SCHEMA.fieldNames()[1:]]
+    final = changes.history().groupBy("user_referral_id").agg(*greatest)
+    return final.withColumn("ever_granted", F.col("granted_rows") > 0)

@@ -1,9 +1,10 @@
 """Referral versions as a stream, merged into a current-state table.
 
 Each micro-batch is cleaned row by row (instants parsed, rows missing a
-required key skipped) and merged by referral_id with the version order, so
-an older version arriving late never overwrites a newer one and a repeated
-row changes nothing.  The merge rewrites the state as a new version.
+required key skipped) and adds its winning version per referral to the table, so
+it costs what its own rows cost.  The current state is the winner among those:
+an older version arriving late never replaces a newer one and a repeated row
+changes nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refaudit.operators.cleaning import coerce_columns, keep_condition
-from refaudit.operators.versions import STATE_COLUMNS, merge_versions
+from refaudit.operators.versions import STATE_COLUMNS, winning_versions
 from refaudit.schemas import RAW_SCHEMAS
 from refaudit.streaming.common import VersionedTable, run_to_end
 
@@ -24,10 +25,10 @@ def clean_rows(batch: DataFrame) -> DataFrame:
 def run(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Run the stream to the end of its input and return the current-state table."""
     empty_clean = clean_rows(spark.createDataFrame([], RAW_SCHEMAS["user_referrals"]))
-    state = VersionedTable(spark, f"{root}/state", empty_clean.schema)
+    winners = VersionedTable(spark, f"{root}/state", empty_clean.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write(merge_versions(state.before(batch_id), clean_rows(batch)), batch_id)
+        winners.write(winning_versions(clean_rows(batch)), batch_id)
 
     run_to_end(stream, handle, f"{root}/checkpoint")
-    return state.latest().select(*STATE_COLUMNS)
+    return winning_versions(winners.history()).select(*STATE_COLUMNS)

@@ -66,6 +66,24 @@ def test_log_state_stream_survives_restart(spark, small_dir, scratch):
     assert rows(result, ["user_referral_id", "log_rows", "granted_rows", "last_created_at"]) == rows(batch)
 
 
+def test_log_state_writes_only_what_a_batch_changes(spark, scratch):
+    schema = "user_referral_id string, source_transaction_id string, created_at string, is_reward_granted string, id long"
+    at = "2025-03-0{}T10:00:00.000Z"
+    first = [(f"r{i % 5}", None, at.format(1), "False", i) for i in range(10, 60)]
+    # A repeated id, an id below the earlier ones, and a row without a referral.
+    second = [("r1", None, at.format(3), "True", 11), ("r2", None, at.format(2), "True", 3), (None, None, at.format(2), "True", 70)]
+    for part in (first, second):
+        rows_in = spark.createDataFrame(part, schema)
+        typed = [F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["user_referral_logs"].fields]
+        rows_in.select(*typed).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        stream = common.table_stream(spark, f"{scratch}/src", "user_referral_logs", 1, as_folder=True)
+        totals = log_state.run(spark, stream, f"{scratch}/state")
+    got = {r.user_referral_id: (r.log_rows, r.granted_rows, r.last_created_at.day, r.ever_granted) for r in totals.collect()}
+    assert got == {f"r{i}": (10, 0, 1, False) for i in (0, 1, 3, 4)} | {"r2": (11, 1, 2, True)}
+    written = spark.read.parquet(f"{scratch}/state/totals").groupBy("v").count().orderBy("v").collect()
+    assert [r["count"] for r in written] == [5, 1]
+
+
 def test_daily_counts_do_not_depend_on_batch_size(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "user_referral_logs")
     whole = daily_counts.run(spark, common.table_stream(spark, small_dir, "user_referral_logs"), f"{scratch}/one")
