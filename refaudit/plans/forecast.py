@@ -11,6 +11,8 @@ outcome: a converted lead's rows after its first deal are not used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from refaudit.config import STATUS_FAILED, STATUS_PENDING, STATUS_SUCCESS
 from refaudit.functions.zones import is_valid_zone
 from refaudit.operators.versions import version_key
+from refaudit.session import workspace
 
 LEAD_STATUSES = ("Fresh", "Warm", "Appointment", "Maybe")
 
@@ -36,7 +39,11 @@ def _fit(train: DataFrame, features: list[str]) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="__raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="__features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, scaler, model]).fit(train)
+    # A fitted model holds a training summary, and through it the session, which cannot be sent to
+    # executors once the session has observed a table.  A stored model has no summary.
+    path = f"{workspace(train.sparkSession)}/model-{uuid.uuid4().hex}"
+    Pipeline(stages=[assembler, scaler, model]).fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def _trainable(train: DataFrame) -> bool:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from refaudit.operators.cleaning import clean_tables
 from refaudit.operators.versions import version_key
 from refaudit.plans import forecast
 from refaudit.plans.report import enriched_referrals
+from refaudit.schemas import RAW_SCHEMAS
 from refaudit.sources.tables import read_tables
 from refaudit.streaming import common, grant_alerts
 
@@ -56,9 +58,23 @@ def test_no_model_without_both_outcomes(spark):
     rows = [(1, "L1", "Online", "2024-01-01T00:00:00.000Z", "C", "Asia/Jakarta", "Fresh"),
             (2, "L1", "Online", "2024-01-02T00:00:00.000Z", "C", "Asia/Jakarta", "Lost"),
             (3, "L2", "Offline", "2024-01-01T00:00:00.000Z", "C", "Asia/Jakarta", "Warm")]
-    from refaudit.schemas import RAW_SCHEMAS
     leads = clean_tables({"lead_log": spark.createDataFrame(rows, RAW_SCHEMAS["lead_log"])})["lead_log"]
     logs = spark.createDataFrame([], RAW_SCHEMAS["user_referral_logs"])
     scored, auc = forecast.score_open_leads(leads, logs)
     got = scored.collect()
     assert auc is None and [r.lead_id for r in got] == ["L2"] and got[0].deal_probability is None
+
+
+def test_scores_in_a_session_that_observed_a_table(spark):
+    # Made-up leads for the test: a third each reaches a deal, is lost and stays open.
+    rows = [
+        (2 * i + step, f"L{i}", "Online", f"2024-01-0{step + 1}T00:00:00.000Z", "C", "Asia/Jakarta", status)
+        for i in range(90) for step, status in enumerate(("Fresh", ("Deal", "Lost", "Warm")[i % 3]))
+    ]
+    leads = clean_tables({"lead_log": spark.createDataFrame(rows, RAW_SCHEMAS["lead_log"])})["lead_log"]
+    seen = Observation()
+    leads.observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 180}
+    scored, auc = forecast.score_open_leads(leads, spark.createDataFrame([], RAW_SCHEMAS["user_referral_logs"]))
+    assert auc is not None
+    assert {r.lead_id for r in scored.collect() if 0 <= r.deal_probability <= 1} == {f"L{i}" for i in range(2, 90, 3)}
