@@ -14,21 +14,25 @@ is only to be evened out, it is evened out as far as most documents can stay.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refaudit.llm.common import free_name, on_texts, text_of
+from refaudit.llm.common import free_name, on_texts, stored, text_of
 from refaudit.llm.tokens import default_tokenizer, word_tokenizer
 
 #: Hash buckets of word beginnings that describe a text's topic.
 BUCKETS = 128
 #: Largest miss of a target, as a share of it, at which the target counts as met.
 TOLERANCE = 0.01
-#: Documents that topics are learned from at most; those with the smallest hash of doc_id are taken.
-SAMPLE_ROWS = 2_000
+#: Whole numbers that a profile's components of 0 to 1 are rounded to while topics are learned.
+SCALE = 1 << 14
+#: Passes over all profiles at most; fewer once no component of a centre moves by SETTLED or more.
+ROUNDS = 20
+SETTLED = 0.001
 
 
 def word_profile(text: bytes) -> np.ndarray:
@@ -45,26 +49,50 @@ def word_profile(text: bytes) -> np.ndarray:
     return counts / (np.linalg.norm(counts) or 1)
 
 
+def _assigned_sums(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of all profiles that are nearest to it; both are in whole numbers."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape)
+        for batch in batches:
+            held = batch.column(0).cast(pa.binary(2 * BUCKETS))
+            points = np.frombuffer(held.buffers()[1], "<i2", len(held) * BUCKETS, 2 * BUCKETS * held.offset).reshape(-1, BUCKETS).astype(float)
+            own = (points @ centres.T).argmax(1)
+            total += (own == np.arange(len(centres))[:, None]).astype(float) @ points
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel().astype(np.int64))], names=["cell", "total"])
+
+    sums = np.zeros(centres.size)
+    for row in profiles.mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        sums[row.cell] = row.total
+    return sums.reshape(centres.shape)
+
+
 def learn_topics(docs: DataFrame, topics: int) -> np.ndarray:
-    """Centres of `topics` clusters of word profiles (spherical k-means over a bounded sample)."""
-    sample = docs.select("doc_id", text_of().alias("text")).where(F.length("text") > 0)
-    ids = sample.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).distinct()
+    """Centres of `topics` clusters of the word profiles of all documents (spherical k-means).
+
+    Equal profiles count once.  Profiles and centres are rounded to whole numbers of
+    1/SCALE, whose sums are exact, so the centres don't depend on how rows are partitioned.
+    """
 
     def profile(texts: pa.Array) -> pa.Array:
-        return pa.array([word_profile(t).tolist() for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
+        return pa.array([np.rint(word_profile(t) * SCALE).astype("<i2").tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
-    profiled = sample.join(F.broadcast(ids), "doc_id").select("doc_id", on_texts(profile, "array<double>")(F.col("text")).alias("profile"))
-    rows = profiled.orderBy("doc_id").limit(SAMPLE_ROWS).collect()
-    points = np.array([r.profile for r in rows if any(r.profile)]).reshape(-1, BUCKETS)
-    if not len(points):
+    texts = docs.select(text_of().alias("text")).where(F.length("text") > 0)
+    found = texts.select(on_texts(profile, "binary")(F.col("text")).alias("profile")).distinct()
+    profiles = stored(found.where(F.col("profile") != F.lit(bytes(2 * BUCKETS))))
+    first = profiles.orderBy(F.xxhash64("profile"), "profile").limit(topics).collect()
+    if not first:
         return np.zeros((1, BUCKETS))
-    points = np.unique(points, axis=0)
-    centres = np.random.default_rng(11).permutation(points)[:topics]
-    for _ in range(20):
-        own = (points @ centres.T).argmax(1)
-        sums = np.stack([points[own == k].sum(0) if (own == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+    centres = np.stack([np.frombuffer(r.profile, "<i2") for r in first]).astype(float)
+    for _ in range(ROUNDS):
+        sums = _assigned_sums(profiles, centres)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(lengths > 0, np.rint(sums * SCALE / np.maximum(lengths, 1)), centres)
+        step = np.abs(moved - centres).max() / SCALE
+        centres = moved
+        if step < SETTLED:
+            break
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
 def topic_of(text: Column, centres: np.ndarray) -> Column:

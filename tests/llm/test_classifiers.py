@@ -213,6 +213,21 @@ def test_mix_is_repeatable_and_whole(odd_documents, no_documents, documents):
     assert mixing.mix(no_documents.withColumn("topic", mixing.topic_of(F.col("text"), mixing.learn_topics(no_documents, 4)))).count() == 0
 
 
+def test_topics_are_learned_from_every_document(spark):
+    """Of 2600 made-up texts, the 300 whose ids have the largest hashes use words of their own."""
+    rng = np.random.default_rng(3)
+    ids = [r.id for r in spark.range(2600).orderBy(F.xxhash64("id")).collect()]
+    kinds = [("kalo", "miren", "tasvu", "porina")] * 2300 + [("zelka", "eshlo", "vuren", "inapor")] * 300
+    texts = [" ".join(rng.choice(words, 30)) for words in kinds]
+    centres = mixing.learn_topics(table(spark, [(i, t, None, None) for i, t in zip(ids, texts)]), 4)
+    points = np.unique([mixing.word_profile(t.encode()) for t in texts], axis=0)
+    near = points @ centres.T
+    assert near.max(1).min() > 0.5
+    for k, centre in enumerate(centres):
+        own = points[near.argmax(1) == k].sum(0)
+        assert own @ centre / np.linalg.norm(own) > 0.99
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(4)
     labels = len(personal_data.LABELS)
