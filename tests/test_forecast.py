@@ -78,3 +78,25 @@ def test_scores_in_a_session_that_observed_a_table(spark):
     scored, auc = forecast.score_open_leads(leads, spark.createDataFrame([], RAW_SCHEMAS["user_referral_logs"]))
     assert auc is not None
     assert {r.lead_id for r in scored.collect() if 0 <= r.deal_probability <= 1} == {f"L{i}" for i in range(2, 90, 3)}
+
+
+def test_referrals_are_forecast_in_a_session_that_observed_a_table(spark):
+    # Made-up referrals for the test: each starts as pending; a third each succeeds, fails and stays pending.
+    first = spark.range(90).select(
+        F.concat(F.lit("R"), "id").alias("referral_id"), F.lit("Menunggu").alias("referral_status"), F.col("id").alias("n"),
+        F.lit("Lead").alias("referral_source"), F.timestamp_seconds(F.col("id")).alias("updated_at"), F.col("id").alias("user_referral_status_id"),
+        F.timestamp_seconds(F.lit(0)).alias("referral_at"), F.timestamp_seconds(F.col("id") * 3600).alias("transaction_at"),
+        F.lit(True).alias("transaction_matched"), F.lit("PAID").alias("transaction_status"), F.lit("NEW").alias("transaction_type"),
+        F.lit(1).alias("referral_reward_id"), F.lit("T").alias("transaction_id"), F.lit("A").alias("referrer_id"), F.lit("B").alias("referee_id"),
+        F.lit("N").alias("referee_name"), F.lit("P").alias("referee_phone"),
+        F.lit(True).alias("referrer_found"), F.lit(False).alias("referrer_is_deleted"), F.col("id").alias("log_rows"), F.lit(True).alias("lead_found"),
+    )
+    ended = first.where("n % 3 < 2").withColumns({
+        "referral_status": F.when(F.col("n") % 3 == 0, "Berhasil").otherwise("Tidak Berhasil"), "updated_at": F.timestamp_seconds(F.col("n") + 1000),
+    })
+    seen = Observation()
+    first.observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 90}
+    scored, auc = forecast.forecast_pending(first.unionByName(ended))
+    assert auc is not None
+    assert {r.referral_id for r in scored.collect() if 0 <= r.success_probability <= 1} == {f"R{i}" for i in range(2, 90, 3)}
