@@ -65,6 +65,23 @@ def test_valid_success_and_each_broken_condition(spark):
         assert row.is_business_logic_valid is False, why
 
 
+def test_only_needed_columns_and_repeats_are_shuffled(spark):
+    plan = referral_report(program(spark, [referral("r1")]))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Names and phones tell repeated rows apart; no join needs them.
+    assert not [line for line in plan if "referee_phone" in line and ("Join" in line or "xxhash64" in line)]
+    # One aggregation for each table: no repeats are removed where a maximum ignores them anyway.
+    assert sum("Aggregate [" in line for line in plan) == len(TABLES)
+
+
+def test_repeated_log_member_and_lead_rows_change_nothing(spark):
+    log, user = (1, "r1", "l1", "2025-06-10T06:00:00Z", "TRUE"), (1, "u1", "n", "p", "C", "Asia/Jakarta", "2026-01-01", "false")
+    lead = (1, "l1", "Online", "2025-06-01T00:00:00Z", "C", "Asia/Jakarta", "Fresh")
+    refs = [referral("r1", source="Lead"), referral("r2", source="Lead", tx=None, referrer=None)]
+    once = program(spark, refs, logs=[log], users=[user], leads=[lead])
+    twice = program(spark, refs * 2, logs=[log] * 2, users=[user] * 2, leads=[lead] * 2)
+    assert rows_of(enriched_referrals(once)) == rows_of(enriched_referrals(twice))
+
+
 def test_expiry_on_the_as_of_date_is_enough(spark):
     row = verdicts(spark, [referral("r1")], users=[(1, "u1", "n", "p", "C", "Asia/Jakarta", "2025-12-09", "false")])["r1"]
     assert row.is_business_logic_valid
