@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Cached words (and as many word pieces) per worker.
+#: Cached words and word pieces per worker.
 CACHE_ENTRIES = 600_000
 #: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
 ENCODED_WORDS = 50_000
@@ -79,8 +79,8 @@ class WordTokenizer:
         self.piece.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         #: Smallest unsigned type that holds every id.
         self.dtype = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Words and the pieces of words: a piece has the same ids as a word of the same text.
         self.words = RecentIds()
-        self.pieces = RecentIds()
 
     def _encode_all(self, tokenizer, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
@@ -101,16 +101,15 @@ class WordTokenizer:
                 # A special token's own text must reach the tokenizer in one part.
                 other.append(word)
         self.words.new.update(zip(other, self._encode_all(self.whole, other)))
-        pieces = self.pieces.new
-        new = self.pieces.unknown({p for parts in cut for p in parts if p not in pieces})
-        pieces.update(zip(new, self._encode_all(self.piece, new)))
+        held = self.words.new
+        new = self.words.unknown({p for parts in cut for p in parts if p not in held})
+        held.update(zip(new, self._encode_all(self.piece, new)))
         for word, parts in zip(simple, cut):
-            self.words.new[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
+            held[word] = held[parts[0]] if len(parts) == 1 else b"".join([held[p] for p in parts])
 
     def _look_up(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """(ids of each distinct word, how many they are, the distinct word at each place, end offset of each text in words)."""
         self.words.age()
-        self.pieces.age()
         texts = texts.fill_null("")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             # The vocabulary is lower case; only a special token's text could tell the difference.
