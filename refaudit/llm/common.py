@@ -43,16 +43,22 @@ def id_columns(row: str | None = None) -> list[Column]:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of about `limit` bytes of text; a longer text stands alone."""
+    """Cut a batch into row ranges of about `limit` bytes of text; a longer text stands alone.
+
+    What Arrow held for a range is given back once the caller asks for the next one;
+    otherwise every Python worker, idle ones too, keeps the most it ever needed.
+    """
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for i, n in enumerate(lengths):
         if held and held + n > limit:
             yield batch.slice(start, i - start)
+            pa.default_memory_pool().release_unused()
             start, held = i, 0
         held += int(n)
     if start < batch.num_rows:
         yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 #: Cached words and word pieces per worker.
 CACHE_ENTRIES = 600_000
 #: New words that are encoded at a time; the tokenizer keeps much more than the ids of each.
-ENCODED_WORDS = 50_000
+ENCODED_WORDS = 4_000
 
 # Characters whose lower case and composed form are single characters, so that
 # Python and the tokenizer agree on them.
