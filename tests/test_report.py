@@ -65,6 +65,20 @@ def test_valid_success_and_each_broken_condition(spark):
         assert row.is_business_logic_valid is False, why
 
 
+def test_leads_are_looked_up_for_the_log(spark):
+    """Referral rows take part in no join by lead, and only lead referrals get their log's lead."""
+    leads = [(2, "L1", "Online", "2025-06-02T00:00:00Z", None, "Asia/Makassar", "Deal"), (1, "L1", "Offline", "2025-06-01T00:00:00Z", None, "Asia/Jayapura", "Fresh")]
+    logs = [(i, f"r{i}", lead, "2025-06-10T06:00:00Z", "TRUE") for i, lead in enumerate(["L1", "L1", "L2", None])]
+    referrals = [referral(f"r{i}", source=s, tx=None) for i, s in enumerate(["Lead", "User Sign Up", "Lead", "Lead"])]
+    df = enriched_referrals(program(spark, referrals, logs=logs, leads=leads))
+    found = {r.referral_id: (r.referral_source_category, r.lead_found, r.lead_zone, r.source_transaction_id) for r in df.collect()}
+    assert found == {"r0": ("Offline", True, "Asia/Jayapura", "L1"), "r1": ("Online", False, None, "L1"), "r2": (None, False, None, "L2"), "r3": (None, False, None, None)}
+    plan = df.select("referral_id", "lead_found")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_lead = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "isnotnull(source_transaction_id" in line)
+    below = [line for line in plan[by_lead:] if line.index(line.lstrip(" :+-")) > plan[by_lead].index("Join")]
+    assert below and not [line for line in below if "referral_at" in line]
+
+
 def test_only_needed_columns_and_repeats_are_shuffled(spark):
     plan = referral_report(program(spark, [referral("r1")]))._jdf.queryExecution().optimizedPlan().toString().splitlines()
     # Names and phones tell repeated rows apart; no join needs them.
