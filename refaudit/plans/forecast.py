@@ -138,12 +138,12 @@ def referral_features(enriched: DataFrame) -> DataFrame:
     label: 1.0 when the referral's latest version is a success, 0.0 when it
     failed, null while it is still pending.
     """
-    outcome = enriched.groupBy("referral_id").agg(
-        F.max_by("referral_status", version_key()).alias("__final")
-    )
-    pending = enriched.where(F.col("referral_status") == STATUS_PENDING)
+    # A window finds the outcome beside each version, so the looked-up rows are made once.
+    final = F.max_by("referral_status", version_key()).over(Window.partitionBy("referral_id"))
+    known = enriched.where(F.col("referral_id").isNotNull()).withColumn("__final", final)
+    pending = known.where(F.col("referral_status") == STATUS_PENDING)
     hours = (F.unix_seconds("transaction_at") - F.unix_seconds("referral_at")) / 3600.0
-    feats = pending.join(outcome, "referral_id").select(
+    feats = pending.select(
         "referral_id", "referral_source", "updated_at",
         (F.col("referral_source") == "User Sign Up").cast("double").alias("src_sign_up"),
         (F.col("referral_source") == "Draft Transaction").cast("double").alias("src_draft"),
