@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -99,8 +101,8 @@ OTHER_USES = (
 NONE, UNKNOWN = "none", "unknown"
 FAMILIES = (NONE, UNKNOWN, *sorted(NOTICES))
 
-#: Documents whose paragraphs serve as background at most: those with the smallest hash of doc_id.
-BACKGROUND_ROWS = 400
+#: Times that each example stands behind a background paragraph at least, if there are enough of them.
+CONTEXTS = 6
 #: Words of a shingle, and the share of a template's shingles that confirms a notice.
 SHINGLE_WORDS = 5
 CONFIRMING_SHARE = 0.8
@@ -197,32 +199,55 @@ def telling_words(weights: np.ndarray, intercepts: np.ndarray, threshold: float)
     return tuple(telling)
 
 
+def _training_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(family, text, part of the examples, of plain background and of background with a notice; held-out background).
+
+    Background is every paragraph of all documents that cannot be a notice; a hash of its text
+    tells which half it belongs to, so copies stay together.
+    """
+    examples = _examples()
+    # These could be notices, so they are no examples of anything.
+    open_ = reduce(or_, [F.lower("text").contains(w) for w in ("license", "licence", "copyright", "permission", "redistribut")])
+    background = paragraphs(docs).where(~open_).select("text", F.xxhash64("text").alias("h"))
+    learned, held = background.where("h % 2 = 0"), background.where("h % 2 <> 0")
+    # Where paragraphs are few, each stands alone and carries several examples; otherwise it does one of both.
+    each = min(len(examples), max(1, math.ceil(2 * CONTEXTS * len(examples) / max(1, docs.count()))))
+    listed = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, t in examples])
+    places = F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda i: F.pmod(F.shiftright("h", 1) + i, F.lit(len(examples))).cast("int"))
+    notices = F.transform(places, lambda i: F.struct(
+        F.get(listed, i)["family"].alias("family"), F.concat_ws(" ", "text", F.get(listed, i)["text"]).alias("text"), F.lit("inside").alias("part")
+    ))
+    plain = F.array(F.struct(F.lit(NONE).alias("family"), F.col("text"), F.lit("plain").alias("part")))
+    both = F.concat(plain, notices) if each > 1 else F.when(F.pmod(F.shiftright("h", 12), F.lit(2)) == 0, plain).otherwise(notices)
+    around = learned.select(F.explode(both).alias("row")).select("row.*")
+    own = docs.sparkSession.createDataFrame([(f, t, "example") for f, t in examples], "family string, text string, part string")
+    return own.coalesce(1).unionByName(around), held
+
+
 def train(docs: DataFrame, false_alarms: float = 0.001) -> Classifier:
-    """Fit the classifier on the examples and on background paragraphs of the documents.
+    """Fit the classifier on the examples and on the background paragraphs of all documents.
 
     Examples are trained on alone and behind background paragraphs, so ordinary
-    words around a notice don't speak against it.  The threshold is the probability that at most `false_alarms` of
+    words around a notice don't speak against it.  However many documents there are, their
+    plain paragraphs together weigh no more than the examples, and those with a notice
+    CONTEXTS times as much.  The threshold is the probability that at most `false_alarms` of
     the other half of the background exceed, and at least one half.
     """
-    spark = docs.sparkSession
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(BACKGROUND_ROWS)
-    background = paragraphs(docs.join(F.broadcast(ids), "doc_id")).select("text", F.xxhash64("text").alias("h"))
-    # These could be notices, so they are no examples of anything.
-    open_ = F.lower("text").rlike("licen[sc]e|copyright|permission|redistribut")
-    background = stored(background.where(~open_).distinct().coalesce(1))
-    examples = _examples()
-    listed = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, t in examples])
-    around = background.orderBy("h").limit(6).select(F.col("text").alias("start"), F.explode(listed).alias("notice"))
-    inside = around.select("notice.family", F.concat_ws(" ", "start", "notice.text").alias("text"))
-    plain = background.where("h % 2 = 0").select(F.lit(NONE).alias("family"), "text")
+    rows, held = _training_rows(docs)
+    describe = Pipeline(stages=_describe()).fit(rows)
     number = F.array_position(F.array(*[F.lit(f) for f in FAMILIES]), F.col("family")) - 1
-    table = spark.createDataFrame(examples, "family string, text string").unionByName(inside).unionByName(plain)
-    lasso = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=2e-4, maxIter=60, standardization=False)
-    model = Pipeline(stages=[*_describe(), lasso]).fit(stored(table.withColumn("label", number.cast("double")).coalesce(1)))
-    held = model.transform(background.where("h % 2 <> 0")).select((1 - vector_to_array("probability")[0]).alias("p"))
-    alarm = held.agg(F.percentile_approx("p", 1 - false_alarms)).first()[0] or 0.0
+    described = stored(describe.transform(rows).select("part", number.cast("double").alias("label"), "features"))
+    counts = {r.part: r["count"] for r in described.groupBy("part").count().collect()}
+    limits = {"example": counts["example"], "plain": counts["example"], "inside": CONTEXTS * counts["example"]}
+    weight = F.coalesce(*[F.when(F.col("part") == p, F.lit(min(1.0, limits[p] / n))) for p, n in counts.items()])
+    lasso = LogisticRegression(
+        family="multinomial", elasticNetParam=1.0, regParam=2e-4, maxIter=60, standardization=False, weightCol="weight"
+    )
+    fitted = lasso.fit(described.withColumn("weight", weight))
+    model = PipelineModel([*describe.stages, fitted])
+    chance = model.transform(held).select((1 - vector_to_array("probability")[0]).alias("p"))
+    alarm = chance.agg(F.percentile_approx("p", 1 - false_alarms)).first()[0] or 0.0
     threshold = min(max(0.5, alarm), 0.99)
-    fitted = model.stages[-1]
     telling = telling_words(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray(), threshold)
     return Classifier(model, threshold, telling)
 

@@ -1,5 +1,6 @@
 import itertools
 import os
+import random
 import re
 import textwrap
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refaudit.llm import language, licences, mixing, personal_data, quality, tokens
 
-from .conftest import table
+from .conftest import prose, table
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,17 @@ def test_other_licences_are_unknown_and_other_uses_are_none(spark, documents):
     assert licences.scan_licences(documents.limit(0)).count() == 0
 
 
+def test_background_is_learned_from_all_documents(spark):
+    """A phrase that is common in the documents is no notice, wherever in the table it stands."""
+    rng = random.Random(8)
+    by_hash = [r.id for r in spark.range(1000).orderBy(F.xxhash64("id")).collect()]
+    # Made-up texts: the second half of them names a park after an Apache chief.
+    texts = [(i, prose(rng, 30) + (" This project is distributed under the terms of the Apache park." if n >= 500 else "")) for n, i in enumerate(by_hash)]
+    notice = (-1, "Licensed under the Apache License, Version 2.0.")
+    found = licences.scan_licences(spark.createDataFrame([*texts, notice], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.family) for r in found] == [(-1, "Apache")]
+
+
 def test_template_similarity_equals_a_plain_version(spark):
     templates = [t for own in licences._templates().values() for t in own]
     rng = np.random.default_rng(2)
