@@ -41,6 +41,12 @@ def test_pending_referrals_are_forecast(spark, small_dir):
     assert {r.referral_id for r in got} == still_pending
 
 
+def test_referrals_are_looked_up_once_for_the_forecast(spark, small_dir):
+    features = forecast.referral_features(enriched_referrals(cleaned(spark, small_dir)))
+    plan = features._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation [referral_at" in line for line in plan) == 1
+
+
 def test_grant_alerts_match_a_batch_join(spark, small_dir, scratch):
     c = cleaned(spark, small_dir)
     e = enriched_referrals(c)

@@ -13,7 +13,7 @@ from refaudit.operators.quantiles import nearest_rank_percentiles
 from refaudit.operators.scan import max_before
 from refaudit.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from refaudit.operators.cleaning import clean_counted, removed_counts
-from refaudit.operators.profiling import PROFILE_SCHEMA, table_preview, write_profiles
+from refaudit.operators.profiling import PROFILE_SCHEMA, profile_table, table_preview, write_profiles
 from refaudit.operators.skew import heaviest_keys, left_join_split_hot
 from refaudit.plans.analytics import stratified_sample
 from refaudit.plans.activity import daily_log_volume
@@ -181,6 +181,16 @@ def test_hot_keys_are_spread_and_every_row_stays(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, fact.join(dim, "k", "left").select("n", "k", "v").collect()))
 
 
+def test_profiles_count_numbers_and_instants_as_numbers(spark):
+    df = spark.range(3).selectExpr("id", "timestamp_seconds(id div 2) AS at", "id > 0 AS flag", "id / 2 AS half")
+    profile = profile_table(df, "t", typed=True)
+    assert {r.column_name: (r.top_value, r.min_value, r.max_value) for r in profile.collect()} == {
+        "id": (None, 0.0, 2.0), "at": ("1970-01-01 00:00:00", None, None), "flag": ("true", 0.0, 1.0), "half": (None, 0.0, 1.0),
+    }
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_format" not in plan and "lpad" not in plan
+
+
 def test_a_failed_profile_replaces_the_old_one(spark, scratch):
     good = spark.createDataFrame([(1,), (2,)], "a long")
     bad = good.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("a"))
